@@ -22,8 +22,7 @@ def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS
     """``F.broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim``."""
     if max_rows <= 0:
         return dim
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if dim.count() <= max_rows else dim
 
 
 def dimension_join(
