@@ -3,6 +3,9 @@
 Every test uses a fresh deployment folder under the session's shared root.
 """
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,9 +43,12 @@ def test_full_load_layout_and_order(spark, inputs):
 def test_year_filter_prunes_partitions(spark, inputs):
     lake = Lake.fresh(spark, "test-prune")
     jobs.full_load(lake, inputs.daily_obs())
-    plan = loading.target_year(lake.measurements(), 2024)._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        loading.target_year(lake.measurements(), 2024).explain("formatted")
+    plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(measurement_year" in plan
-    assert "measurement_year#" in plan and "= 2024" in plan
+    assert "= 2024)]" in plan
 
 
 def test_append_is_insert_only_and_idempotent(spark, inputs):
