@@ -7,9 +7,8 @@ per distinct non-NULL value occurring more than once) and
 list, case-sensitive). ``accepted_values`` warns; the others are errors.
 
 The suite evaluates all not-null and accepted-value checks of one model in a
-single aggregation pass. Unlisted values are collected as sets during the
-partial aggregation, so their size is bounded by the number of distinct bad
-values, not by the number of rows.
+single aggregation pass, grouped by the combination of unlisted values, so
+distinct bad values are shuffled across tasks rather than gathered in one.
 """
 
 from __future__ import annotations
@@ -79,8 +78,32 @@ RESULT_SCHEMA = T.StructType([
 
 
 def _unlisted(column: str, values: Sequence[str]) -> F.Column:
+    """The value when it is non-NULL and not listed, else NULL."""
     c = F.col(column)
-    return F.sort_array(F.collect_set(F.when(~c.isin(list(values)), c)))
+    return F.when(c.isNotNull() & ~c.isin(list(values)), c)
+
+
+def _model_pass(df: DataFrame, not_null_cols: Sequence[str],
+                accepted: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """One aggregation pass for all not-null and accepted-value checks of a model.
+
+    Rows are grouped by the combination of their unlisted values (all NULL
+    for a valid row), carrying NULL counts. The result has one row per
+    distinct combination, usually one, and the shuffle is by value, so bad
+    values are spread over tasks instead of gathered in one set.
+    """
+    keys = [_unlisted(c, v).alias(f"_u{i}") for i, (c, v) in enumerate(accepted)]
+    aggs = [F.count_if(F.col(c).isNull()).alias(f"_n{j}") for j, c in enumerate(not_null_cols)]
+    if not aggs:
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def _unlisted_counts(grouped: DataFrame, i: int) -> DataFrame:
+    """failures and sorted unlisted values of accepted-value check ``i``."""
+    values = grouped.where(F.col(f"_u{i}").isNotNull()).select(F.col(f"_u{i}").alias("v")).distinct()
+    return values.agg(F.count(F.lit(1)).alias("failures"),
+                      F.sort_array(F.collect_list("v")).alias("unlisted_values"))
 
 
 def not_null(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
@@ -108,43 +131,46 @@ def unique(df: DataFrame, model: str, column: str) -> DataFrame:
 
 
 def accepted_values(df: DataFrame, model: str, checks: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per column: failures (distinct unlisted values) and those values."""
+    """One row per column: failures (distinct unlisted values) and those values, sorted."""
     items = list(checks.items())
-    agg = df.agg(*[_unlisted(c, v).alias(f"_u{i}") for i, (c, v) in enumerate(items)])
-    rows = F.array(*[
-        F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
-                 F.size(F.col(f"_u{i}")).cast("long").alias("failures"),
-                 F.col(f"_u{i}").alias("unlisted_values"))
-        for i, (c, _) in enumerate(items)
-    ])
-    return agg.select(F.inline(rows))
+    grouped = _model_pass(df, [], items)
+    out = None
+    for i, (c, _) in enumerate(items):
+        part = _unlisted_counts(grouped, i).select(
+            F.lit(model).alias("model"), F.lit(c).alias("column_name"), "failures",
+            "unlisted_values")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def model_checks(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate one model's not-null and accepted-value checks in one pass, plus unique."""
+    """Evaluate one model's checks; not-null and accepted-value checks share one pass.
+
+    Every branch below reads the same grouped relation, so Spark reuses its
+    shuffle and the model is scanned once for those checks.
+    """
     mine = [c for c in checks if c.model == model]
-    single = [c for c in mine if c.kind in ("not_null", "accepted_values")]
+    nn = [c for c in mine if c.kind == "not_null"]
+    av = [c for c in mine if c.kind == "accepted_values"]
+
+    def row(c: Check, failures: F.Column) -> list[F.Column]:
+        return [F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
+                F.lit(c.kind).alias("check"), F.lit(c.severity).alias("severity"),
+                failures.cast("long").alias("failures")]
+
     parts: list[DataFrame] = []
-    if single:
-        aggs = []
-        for i, c in enumerate(single):
-            if c.kind == "not_null":
-                aggs.append(F.count_if(F.col(c.column).isNull()).alias(f"_c{i}"))
-            else:
-                aggs.append(F.size(_unlisted(c.column, c.values)).cast("long").alias(f"_c{i}"))
-        agg = df.agg(*aggs)
-        rows = F.array(*[
-            F.struct(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
-                     F.lit(c.kind).alias("check"), F.lit(c.severity).alias("severity"),
-                     F.col(f"_c{i}").alias("failures"))
-            for i, c in enumerate(single)
-        ])
-        parts.append(agg.select(F.inline(rows)))
+    if nn or av:
+        grouped = _model_pass(df, [c.column for c in nn], [(c.column, c.values) for c in av])
+        if nn:
+            totals = grouped.agg(*[F.coalesce(F.sum(f"_n{j}"), F.lit(0)).alias(f"_n{j}")
+                                   for j in range(len(nn))])
+            rows = F.array(*[F.struct(*row(c, F.col(f"_n{j}"))) for j, c in enumerate(nn)])
+            parts.append(totals.select(F.inline(rows)))
+        for i, c in enumerate(av):
+            parts.append(_unlisted_counts(grouped, i).select(*row(c, F.col("failures"))))
     for c in mine:
         if c.kind == "unique":
-            parts.append(unique(df, model, c.column).select(
-                "model", "column_name", F.lit("unique").alias("check"),
-                F.lit(c.severity).alias("severity"), "failures"))
+            parts.append(unique(df, model, c.column).select(*row(c, F.col("failures"))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -52,15 +52,21 @@ def quality_report(raw: DataFrame, n_top: int = TOP_ELEMENTS) -> DataFrame:
         F.count_if(F.col("data_value").isNull()).alias("missing"),
         F.count_if(~is_blank(F.col("q_flag"))).alias("flagged"),
     )
+    # Rank elements within each year first, so at most n_top entries per
+    # year are ever collected, however many distinct element values occur.
+    rank = F.row_number().over(
+        Window.partitionBy("year", F.col("element").isNull())
+        .orderBy(F.desc("rows"), F.asc("element")))
+    ranked = per_element.withColumn("_rank", rank)
     entry = F.when(
-        F.col("element").isNotNull(),
+        F.col("element").isNotNull() & (F.col("_rank") <= n_top),
         F.struct((-F.col("rows")).alias("neg"), F.col("element").alias("element")),
     )
-    per_year = per_element.groupBy("year").agg(
+    per_year = ranked.groupBy("year").agg(
         F.sum("rows").alias("total_rows"),
         F.sum("missing").alias("missing_values"),
         F.sum("flagged").alias("q_flagged_rows"),
-        F.slice(F.array_sort(F.collect_list(entry)), 1, n_top).alias("_top"),
+        F.array_sort(F.collect_list(entry)).alias("_top"),
     )
     return per_year.select(
         "year", "total_rows", "missing_values",

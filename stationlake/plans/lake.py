@@ -134,7 +134,9 @@ class Lake:
         """
         year_col = F.lit(year) if year is not None else F.substring("date", 1, 4).cast("int")
         rows = raw.select(*schemas.RAW_OBSERVATION_COLUMNS, year_col.alias("year"))
-        (rows.write.partitionBy("year").mode("overwrite")
+        # Rebalance by year so each year is written by a few tasks of the
+        # advisory size instead of every input task writing a small file.
+        (rows.hint("rebalance", "year").write.partitionBy("year").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.raw_yearly))
 
     def raw_zone(self, years: Sequence[int] | None = None) -> DataFrame:
