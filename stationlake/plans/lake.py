@@ -8,7 +8,7 @@ Layout under a root folder:
 - ``tables/measurements/measurement_year=YYYY/``: the loaded observations,
   partitioned by year and sorted within files by country, element, date and
   station, so Parquet min/max statistics skip row groups for country and
-  element filters;
+  element filters (see ``clustered_write``);
 - ``tables/daily_fact/``, ``tables/daily_summary/`` (both partitioned by
   year), ``tables/rejected_observations/``, ``tables/check_results/``,
   ``reports/...`` and ``runs/``.
@@ -67,17 +67,30 @@ def parquet_bytes(spark: SparkSession, path: str) -> int:
     return int(sizes or 0)
 
 
-def clustered_write(df: DataFrame, partition_col: str, order: Sequence[str]):
-    """Writer for a year-partitioned, clustered table.
+def narrow_input(df: DataFrame) -> bool:
+    """True when ``df`` has fewer partitions than the cluster has task slots."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
-    REBALANCE spreads rows by (partition, leading cluster keys) and lets
-    adaptive execution split a hot key into several tasks and merge small
-    ones, without the sampling pass a range repartition needs. Rows are then
-    sorted within each task, so every file covers narrow key ranges.
+
+def clustered_write(df: DataFrame, partition_col: str, order: Sequence[str],
+                    rebalance: bool | None = None):
+    """Writer for a year-partitioned table whose files are sorted by ``order``.
+
+    Each task sorts its own rows and writes them, so a load of a large input
+    costs no shuffle: row groups inside every file cover narrow ranges of
+    country and element, and Parquet min/max statistics skip them for those
+    filters. ``rebalance`` first spreads rows by (partition, leading keys),
+    letting adaptive execution split hot keys and merge small ones. It costs
+    a shuffle, so by default it is used only for a narrow input (fewer
+    partitions than task slots), where it buys parallel sorting and writing;
+    pass True for compaction of many small files.
     """
-    lead = [partition_col, *order[:2]]
-    laid_out = df.hint("rebalance", *lead).sortWithinPartitions(partition_col, *order)
-    return laid_out.write.partitionBy(partition_col)
+    laid_out = df
+    if rebalance is None:
+        rebalance = narrow_input(df)
+    if rebalance:
+        laid_out = laid_out.hint("rebalance", partition_col, *order[:2])
+    return laid_out.sortWithinPartitions(partition_col, *order).write.partitionBy(partition_col)
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stationlake import domain, schemas
 from stationlake.operators import analytics as an
 from stationlake.operators import checks as chk
-from stationlake.operators import inventory, loading, profile, quarantine
+from stationlake.operators import climate, inventory, loading, profile, quarantine
 from stationlake.operators.cleaning import clean_measurements as _clean
 from stationlake.operators.cleaning import clean_stations as _clean_stations
 from stationlake.operators.cleaning import daily_fact as _fact
@@ -448,6 +448,41 @@ def daily_refresh_and_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return run.daily_summary
 
 
+def refreshed_summary(m: Models, year: int = domain.DEFAULT_REFRESH_YEAR) -> DataFrame:
+    """The summary the daily run rebuilds, derived without writing anything.
+
+    The refreshed measurements are the loaded ones plus the year's incoming
+    rows whose key is not loaded, exactly what the refresh appends.
+    """
+    lines = jobs.files_of_year(m.inputs.obs_csv_lines(), year)
+    incoming = loading.incoming_for_year(parse_csv_lines(lines), year)
+    appended = loading.new_rows_by_key(incoming, loading.target_year(m.measurements, year))
+    refreshed = m.measurements.unionByName(appended)
+    return an.daily_summary(_fact(_clean(refreshed), m.clean_stations))
+
+
 def year_to_date_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """January-June TMAX of 2025 against 2024, per country, after the daily run."""
-    return an.year_to_date_comparison(daily_refresh_and_rebuild(spark, root), 2025, 2024, 6)
+    """January-June TMAX of 2025 against 2024, per country, after the daily refresh."""
+    return an.year_to_date_comparison(refreshed_summary(Models(spark, root)), 2025, 2024, 6)
+
+
+# -- climate indicators ------------------------------------------------------------------
+
+def daily_temperature_range(spark: SparkSession, root: str) -> DataFrame:
+    """Mean diurnal temperature range per country and month."""
+    return climate.daily_temperature_range(Models(spark, root).fact)
+
+
+def heat_days_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Station-days at or above 35 degrees C per country and year."""
+    return climate.heat_days_by_country(Models(spark, root).fact, 35.0)
+
+
+def rolling_country_tmax(spark: SparkSession, root: str) -> DataFrame:
+    """Seven-day trailing average TMAX per country, from the summary."""
+    return climate.rolling_country_tmax(Models(spark, root).summary, 7)
+
+
+def station_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per loaded station, the last day with data and how far it lags the newest day."""
+    return climate.station_freshness(Models(spark, root).measurements)

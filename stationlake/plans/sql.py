@@ -473,3 +473,38 @@ YEAR_TO_DATE_COMPARISON = _q(f"""SELECT country_name,
 FROM refreshed_summary
 WHERE element = 'TMAX' AND measurement_year IN (2024, 2025) AND month(measurement_date) <= 6
 GROUP BY country_name""")
+
+# -- climate indicators --------------------------------------------------------------------
+
+_STATION_DAYS = """SELECT country_name, station_id, measurement_date, measurement_year, measurement_month,
+  MAX(measurement_value) FILTER (WHERE element = 'TMAX') AS tmax_c,
+  MIN(measurement_value) FILTER (WHERE element = 'TMIN') AS tmin_c
+FROM daily_fact WHERE element IN ('TMAX', 'TMIN')
+GROUP BY country_name, station_id, measurement_date, measurement_year, measurement_month"""
+
+DAILY_TEMPERATURE_RANGE = _q(f"""SELECT country_name, measurement_year, measurement_month,
+  COUNT(*) AS n_station_days,
+  {_avg('SUM(CAST(round(tmax_c * 10) AS BIGINT) - CAST(round(tmin_c * 10) AS BIGINT))', 'COUNT(*)')}
+    AS avg_range_c
+FROM ({_STATION_DAYS}) WHERE tmax_c IS NOT NULL AND tmin_c IS NOT NULL
+GROUP BY country_name, measurement_year, measurement_month""")
+
+HEAT_DAYS_BY_COUNTRY = _q(f"""SELECT country_name, measurement_year, COUNT(*) AS n_station_days,
+  COUNT(*) FILTER (WHERE tmax_c >= 35.0) AS heat_days,
+  CAST(COUNT(*) FILTER (WHERE tmax_c >= 35.0) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS heat_share
+FROM ({_STATION_DAYS}) WHERE tmax_c IS NOT NULL
+GROUP BY country_name, measurement_year""")
+
+ROLLING_COUNTRY_TMAX = _q(f"""SELECT country_name, measurement_date,
+  CAST(SUM(n) OVER w AS BIGINT) AS n_obs_window,
+  {_avg('SUM(t) OVER w', 'SUM(n) OVER w')} AS avg_tmax_window_c
+FROM (SELECT country_name, measurement_date, SUM(n_obs) AS n, SUM(sum_tenths) AS t
+      FROM daily_summary WHERE element = 'TMAX' GROUP BY country_name, measurement_date)
+WINDOW w AS (PARTITION BY country_name ORDER BY measurement_date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)""")
+
+STATION_FRESHNESS = _q("""SELECT station_id, ANY_VALUE(country_code) AS country_code,
+  MIN(measurement_date) AS first_date, MAX(measurement_date) AS last_date, COUNT(*) AS n_rows,
+  CAST(datediff('day', MAX(measurement_date), (SELECT MAX(measurement_date) FROM measurements)) AS INTEGER)
+    AS days_behind
+FROM measurements GROUP BY station_id""")
