@@ -99,11 +99,19 @@ def _model_pass(df: DataFrame, not_null_cols: Sequence[str],
     return df.groupBy(*keys).agg(*aggs)
 
 
-def _unlisted_counts(grouped: DataFrame, i: int) -> DataFrame:
-    """failures and sorted unlisted values of accepted-value check ``i``."""
-    values = grouped.where(F.col(f"_u{i}").isNotNull()).select(F.col(f"_u{i}").alias("v")).distinct()
-    return values.agg(F.count(F.lit(1)).alias("failures"),
-                      F.sort_array(F.collect_list("v")).alias("unlisted_values"))
+def _model_results(df: DataFrame, not_null_cols: Sequence[str],
+                   accepted: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """One row: NULL counts ``_n{j}`` and sorted unlisted values ``_l{i}``.
+
+    Computed from the grouped combinations of one pass, so the model is
+    scanned once; the value lists are merged from per-task sets of distinct
+    bad values.
+    """
+    grouped = _model_pass(df, not_null_cols, accepted)
+    aggs = [F.coalesce(F.sum(f"_n{j}"), F.lit(0)).cast("long").alias(f"_n{j}")
+            for j in range(len(not_null_cols))]
+    aggs += [F.sort_array(F.collect_set(f"_u{i}")).alias(f"_l{i}") for i in range(len(accepted))]
+    return grouped.agg(*aggs)
 
 
 def not_null(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
@@ -133,44 +141,38 @@ def unique(df: DataFrame, model: str, column: str) -> DataFrame:
 def accepted_values(df: DataFrame, model: str, checks: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per column: failures (distinct unlisted values) and those values, sorted."""
     items = list(checks.items())
-    grouped = _model_pass(df, [], items)
-    out = None
-    for i, (c, _) in enumerate(items):
-        part = _unlisted_counts(grouped, i).select(
-            F.lit(model).alias("model"), F.lit(c).alias("column_name"), "failures",
-            "unlisted_values")
-        out = part if out is None else out.unionByName(part)
-    return out
+    res = _model_results(df, [], items)
+    rows = F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
+                 F.size(F.col(f"_l{i}")).cast("long").alias("failures"),
+                 F.col(f"_l{i}").alias("unlisted_values"))
+        for i, (c, _) in enumerate(items)
+    ])
+    return res.select(F.inline(rows))
 
 
 def model_checks(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate one model's checks; not-null and accepted-value checks share one pass.
-
-    Every branch below reads the same grouped relation, so Spark reuses its
-    shuffle and the model is scanned once for those checks.
-    """
+    """Evaluate one model's checks: not-null and accepted-value checks in one scan."""
     mine = [c for c in checks if c.model == model]
     nn = [c for c in mine if c.kind == "not_null"]
     av = [c for c in mine if c.kind == "accepted_values"]
 
-    def row(c: Check, failures: F.Column) -> list[F.Column]:
-        return [F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
-                F.lit(c.kind).alias("check"), F.lit(c.severity).alias("severity"),
-                failures.cast("long").alias("failures")]
+    def row(c: Check, failures: F.Column) -> F.Column:
+        return F.struct(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
+                        F.lit(c.kind).alias("check"), F.lit(c.severity).alias("severity"),
+                        failures.cast("long").alias("failures"))
 
     parts: list[DataFrame] = []
     if nn or av:
-        grouped = _model_pass(df, [c.column for c in nn], [(c.column, c.values) for c in av])
-        if nn:
-            totals = grouped.agg(*[F.coalesce(F.sum(f"_n{j}"), F.lit(0)).alias(f"_n{j}")
-                                   for j in range(len(nn))])
-            rows = F.array(*[F.struct(*row(c, F.col(f"_n{j}"))) for j, c in enumerate(nn)])
-            parts.append(totals.select(F.inline(rows)))
-        for i, c in enumerate(av):
-            parts.append(_unlisted_counts(grouped, i).select(*row(c, F.col("failures"))))
+        res = _model_results(df, [c.column for c in nn], [(c.column, c.values) for c in av])
+        rows = [row(c, F.col(f"_n{j}")) for j, c in enumerate(nn)]
+        rows += [row(c, F.size(F.col(f"_l{i}"))) for i, c in enumerate(av)]
+        parts.append(res.select(F.inline(F.array(*rows))))
     for c in mine:
         if c.kind == "unique":
-            parts.append(unique(df, model, c.column).select(*row(c, F.col("failures"))))
+            parts.append(unique(df, model, c.column).select(
+                "model", "column_name", F.lit("unique").alias("check"),
+                F.lit(c.severity).alias("severity"), "failures"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

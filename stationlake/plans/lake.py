@@ -68,8 +68,11 @@ def parquet_bytes(spark: SparkSession, path: str) -> int:
 
 
 def narrow_input(df: DataFrame) -> bool:
-    """True when ``df`` has fewer partitions than the cluster has task slots."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    """True when ``df`` reads fewer files than the cluster has task slots.
+
+    Only the plan's file listing is consulted; nothing is executed.
+    """
+    return len(df.inputFiles()) < df.sparkSession.sparkContext.defaultParallelism
 
 
 def clustered_write(df: DataFrame, partition_col: str, order: Sequence[str],
@@ -81,9 +84,9 @@ def clustered_write(df: DataFrame, partition_col: str, order: Sequence[str],
     country and element, and Parquet min/max statistics skip them for those
     filters. ``rebalance`` first spreads rows by (partition, leading keys),
     letting adaptive execution split hot keys and merge small ones. It costs
-    a shuffle, so by default it is used only for a narrow input (fewer
-    partitions than task slots), where it buys parallel sorting and writing;
-    pass True for compaction of many small files.
+    a shuffle, so by default it is used only for a narrow input (fewer files
+    than task slots), where it buys parallel sorting and writing;
+    pass True for compaction of many small files and False to never shuffle.
     """
     laid_out = df
     if rebalance is None:
