@@ -1,4 +1,4 @@
-"""Every query with a reference statement returns exactly what the statement returns."""
+"""Every query with a DuckDB statement returns exactly what the statement returns."""
 
 import pytest
 
