@@ -136,74 +136,92 @@ def country_tmax_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tmax_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Average TMAX per country over all loaded dates, every observation weighing the same."""
     return an.tmax_by_country(Models(spark, root).fact)
 
 
 def tmax_by_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Average TMAX per continent over observations, not over country averages."""
     return an.tmax_by_continent(Models(spark, root).fact)
 
 
 def continent_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Average TMAX per continent and year."""
     return an.continent_yearly_trend(Models(spark, root).fact)
 
 
 def global_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Average TMAX and TMIN per year across all countries."""
     return an.global_yearly_trend(Models(spark, root).fact)
 
 
 def country_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, the highest TMAX and lowest TMIN reading with its station and day."""
     return an.country_extremes(Models(spark, root).fact)
 
 
 def continent_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Per continent, the highest TMAX and lowest TMIN reading with its station and day."""
     return an.continent_extremes(Models(spark, root).fact)
 
 
 def seasonal_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Average TMAX and TMIN per continent and meteorological season, flipped south of the equator."""
     return an.seasonal_temperature(Models(spark, root).fact)
 
 
 def hottest_countries(spark: SparkSession, root: str) -> DataFrame:
+    """The five countries with the highest average TMAX."""
     return an.hottest_countries(Models(spark, root).fact, n=5)
 
 
 def coldest_countries(spark: SparkSession, root: str) -> DataFrame:
+    """The five countries with the lowest average TMAX."""
     return an.coldest_countries(Models(spark, root).fact, n=5)
 
 
 def hottest_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest TMAX readings with station, country and day."""
     return an.hottest_readings(Models(spark, root).fact, n=10)
 
 
 def coldest_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten lowest TMIN readings with station, country and day."""
     return an.coldest_readings(Models(spark, root).fact, n=10)
 
 
 def monthly_country_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Average TMAX, TMIN and PRCP per country, year and month."""
     return an.monthly_country_climate(Models(spark, root).fact)
 
 
 def country_precipitation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and year: PRCP rows, mean, share of wet readings and largest reading."""
     return an.country_precipitation_summary(Models(spark, root).fact)
 
 
 def country_yearly_change(spark: SparkSession, root: str) -> DataFrame:
+    """Average TMAX per country and year with the change from the previous year."""
     return an.country_yearly_change(Models(spark, root).fact)
 
 
 def continent_trend_slope(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares warming rate of yearly average TMAX per continent."""
     return an.continent_trend_slope(an.continent_yearly_trend(Models(spark, root).fact))
 
 
 def approx_stations_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows and an approximate count of reporting stations per country."""
     return an.approx_stations_per_country(Models(spark, root).fact)
 
 
 def tmax_quantiles_by_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th TMAX percentiles per continent."""
     return an.tmax_quantiles_by_continent(Models(spark, root).fact)
 
 
 def continent_monthly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Average TMAX and TMIN per continent and calendar month, all years pooled."""
     return an.continent_monthly_profile(Models(spark, root).fact)
 
 
@@ -225,6 +243,7 @@ def _declared(kind: str) -> list[chk.Check]:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts for every declared not-null column of the three models."""
     m = Models(spark, root).models()
     out = None
     for model in m:
@@ -235,10 +254,12 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated station IDs among the clean stations."""
     return chk.unique(Models(spark, root).clean_stations, "clean_stations", "station_id")
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the declared lists for element, unit and continent."""
     m = Models(spark, root).models()
     out = None
     for model in m:
@@ -252,47 +273,58 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 # -- profiles --------------------------------------------------------------------------
 
 def source_flag_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows whose source flag is blank, and their share."""
     return profile.source_flag_audit(Models(spark, root).raw)
 
 
 def element_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows per year and element, before any filter."""
     return profile.element_frequencies(Models(spark, root).raw)
 
 
 def top_elements(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent elements of each year."""
     return profile.top_elements(profile.element_frequencies(Models(spark, root).raw))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed year: rows, missing and flagged counts with percentages, top elements."""
     return profile.quality_report(Models(spark, root).raw)
 
 
 def value_gaps_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per loaded country and element: NULL, sentinel and flagged readings."""
     return profile.value_gaps_by_country(Models(spark, root).measurements)
 
 
 def quality_flag_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per element and quality flag: flagged rows and their share of the element."""
     return profile.quality_flag_breakdown(Models(spark, root).raw)
 
 
 def element_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Range and mean of each core element after conversion."""
     return profile.element_value_profile(Models(spark, root).clean)
 
 
 def station_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed stations and distinct country codes in the station file."""
     return profile.station_counts(Models(spark, root).stations)
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per year: raw, loaded, clean and fact rows with retention percentages."""
     m = Models(spark, root)
     return quarantine.load_reconciliation(m.raw, m.clean_stations)
 
 
 def station_element_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and element: first and last day, readings and distinct days."""
     return inventory.station_element_inventory(Models(spark, root).clean)
 
 
 def station_year_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and year: share of days with a clean core reading."""
     return inventory.station_year_coverage(Models(spark, root).clean)
 
 
@@ -306,11 +338,13 @@ def rejected_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejection_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows per cleaning outcome: kept or the first rule that drops them."""
     m = Models(spark, root)
     return quarantine.rejection_counts(m.raw, m.clean_stations)
 
 
 def station_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed stations that cleaning drops, with the first rule they fail."""
     return quarantine.station_rejects(Models(spark, root).stations)
 
 
@@ -324,16 +358,19 @@ def station_line_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_station_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean readings whose station has no clean station row."""
     m = Models(spark, root)
     return quarantine.orphan_station_counts(m.clean, m.clean_stations, m.stations)
 
 
 def fact_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Station, date and element keys with more than one fact row."""
     m = Models(spark, root)
     return quarantine.fact_duplicate_keys(m.fact, m.clean_stations)
 
 
 def repeated_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Stations listed more than once after cleaning and the extra fact rows they cause."""
     m = Models(spark, root)
     return quarantine.repeated_stations(m.clean, m.clean_stations)
 
@@ -341,10 +378,12 @@ def repeated_stations(spark: SparkSession, root: str) -> DataFrame:
 # -- sources and landing ------------------------------------------------------------------
 
 def csv_observation_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every incoming CSV line parsed into the eight typed raw columns."""
     return Models(spark, root).csv_rows
 
 
 def land_station_file(spark: SparkSession, root: str) -> DataFrame:
+    """Parse and land the station snapshot; the landed stations."""
     m = Models(spark, root)
     return jobs.land_stations(Lake.fresh(spark, "stations"), m.inputs.station_lines())
 
@@ -359,6 +398,7 @@ def land_observation_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_years(spark: SparkSession, root: str) -> DataFrame:
+    """Land stations, then each default year in order; one status row per year."""
     m = Models(spark, root)
     lake = Lake.fresh(spark, "backfill")
     jobs.seed_raw_zone(lake, m.raw)
