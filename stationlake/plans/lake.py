@@ -98,13 +98,26 @@ def clustered_write(df: DataFrame, partition_col: str, order: Sequence[str],
 
 @dataclass(frozen=True)
 class Lake:
+    """One deployment's folders.
+
+    ``layout`` partitions the measurements table by ``"year"`` (default) or
+    by ``"day"``. Day partitions suit deployments whose days hold hundreds
+    of megabytes; at about 100,000 readings a day they make files too small
+    for Parquet, so year partitions are the default.
+    """
+
     spark: SparkSession
     root: str
+    layout: str = "year"
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str = "lake") -> Lake:
+    def fresh(cls, spark: SparkSession, name: str = "lake", layout: str = "year") -> Lake:
         """A new, empty deployment in a unique folder of the shared root."""
-        return cls(spark, new_work_dir(spark, name))
+        return cls(spark, new_work_dir(spark, name), layout)
+
+    def __post_init__(self) -> None:
+        if self.layout not in ("year", "day"):
+            raise ValueError(f"layout must be 'year' or 'day', not {self.layout!r}")
 
     # -- paths -----------------------------------------------------------------
     def path(self, *parts: str) -> str:
@@ -184,23 +197,32 @@ class Lake:
     def measurements(self) -> DataFrame:
         """The measurements table with ``measurement_year`` last (for pruning).
 
-        A missing table reads as empty, so the first incremental load works.
+        Under either layout a filter on ``measurement_year`` or
+        ``measurement_date`` prunes partitions. A missing table reads as
+        empty, so the first incremental load works.
         """
         if not path_exists(self.spark, self.measurements_path):
             return self.spark.createDataFrame([], schemas.MEASUREMENTS_STORED)
+        if self.layout == "day":
+            df = self.spark.read.schema(schemas.MEASUREMENTS).parquet(self.measurements_path)
+            return df.select(*schemas.MEASUREMENT_COLUMNS,
+                             F.year("measurement_date").alias(PARTITION_COLUMN))
         return self.spark.read.schema(schemas.MEASUREMENTS_STORED).parquet(self.measurements_path)
 
+    def _measurement_writer(self, rows: DataFrame):
+        if self.layout == "day":
+            order = ("country_code", "element", "station_id")
+            return clustered_write(rows, "measurement_date", order)
+        with_year = rows.withColumn(PARTITION_COLUMN, F.year("measurement_date"))
+        return clustered_write(with_year, PARTITION_COLUMN, CLUSTER_ORDER)
+
     def replace_measurements(self, rows: DataFrame) -> None:
         """Replace the whole measurements table with ``rows`` (measurements layout)."""
-        with_year = rows.withColumn(PARTITION_COLUMN, F.year("measurement_date"))
-        (clustered_write(with_year, PARTITION_COLUMN, CLUSTER_ORDER)
-         .mode("overwrite").parquet(self.measurements_path))
+        self._measurement_writer(rows).mode("overwrite").parquet(self.measurements_path)
 
     def append_measurements(self, rows: DataFrame) -> None:
         """Append rows in the table's partitioned, clustered layout."""
-        with_year = rows.withColumn(PARTITION_COLUMN, F.year("measurement_date"))
-        (clustered_write(with_year, PARTITION_COLUMN, CLUSTER_ORDER)
-         .mode("append").parquet(self.measurements_path))
+        self._measurement_writer(rows).mode("append").parquet(self.measurements_path)
 
     # -- model tables --------------------------------------------------------------
     def write_table(self, df: DataFrame, name: str, partitioned: bool = False,

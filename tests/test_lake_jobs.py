@@ -129,3 +129,20 @@ def test_refresh_and_rebuild_rerun_changes_nothing(spark, inputs):
     second = jobs.daily_refresh_and_rebuild(lake, inputs.obs_csv_lines(), inputs.station_lines())
     assert _sorted(second.daily_summary) == rows1
     assert jobs.refresh_year(lake, inputs.obs_csv_lines(), 2025).count() == 0
+
+
+def test_day_layout_holds_the_same_rows_and_prunes_days(spark, inputs):
+    by_year = Lake.fresh(spark, "test-year-layout")
+    by_day = Lake.fresh(spark, "test-day-layout", layout="day")
+    jobs.full_load(by_year, inputs.daily_obs())
+    jobs.full_load(by_day, inputs.daily_obs())
+    assert _sorted(by_year.measurements()) == _sorted(by_day.measurements())
+    days = [n for n in child_names(spark, by_day.measurements_path) if n.startswith("measurement_date=")]
+    assert "measurement_date=2024-02-29" in days
+    added = jobs.append_new_rows(by_day, parse_csv_lines(inputs.obs_csv_lines()), 2024, "key")
+    again = jobs.append_new_rows(by_day, parse_csv_lines(inputs.obs_csv_lines()), 2024, "key")
+    assert added.count() > 0 and again.count() == 0
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        loading.target_year(by_day.measurements(), 2024).explain("formatted")
+    assert "PartitionFilters: [isnotnull(measurement_date" in out.getvalue()
