@@ -317,6 +317,7 @@ def regional_extremes(fact: DataFrame, region: str, filters: DashboardFilter | N
                        F.col("station_id").alias("s"))).alias("best")
     )
     value = F.when(F.col("element") == "TMAX", -F.col("best.v")).otherwise(F.col("best.v"))
+    # Adding 0.0 turns the -0.0 a negated zero reading would give back into 0.0.
     return best.select(
         "region", "element", (value + F.lit(0.0)).alias("value_c"),
         F.col("best.d").alias("measurement_date"), F.col("best.s").alias("station_id"),

@@ -119,9 +119,9 @@ def corrected_readings(incoming: DataFrame, target_rows: DataFrame) -> DataFrame
 def late_rows_by_station(appended: DataFrame) -> DataFrame:
     """Per station, how many rows an append added, over which days and elements."""
     return appended.groupBy("station_id").agg(
-        F.first(country_code_of(F.col("station_id"))).alias("country_code"),
         F.count(F.lit(1)).alias("new_rows"),
         F.min("measurement_date").alias("first_date"),
         F.max("measurement_date").alias("last_date"),
         F.sort_array(F.collect_set("element")).alias("new_elements"),
-    ).select("station_id", "country_code", "new_rows", "first_date", "last_date", "new_elements")
+    ).select("station_id", country_code_of(F.col("station_id")).alias("country_code"),
+             "new_rows", "first_date", "last_date", "new_elements")

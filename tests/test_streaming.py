@@ -77,3 +77,21 @@ def test_streaming_refresh_appends_new_keys_once(spark):
     rows = parse_csv_lines(_lines(spark, ["2025_03.csv"]))
     refresh.refresh_batch(lake, rows, 0, 2025)
     assert lake.measurements().where(F.col("measurement_year") == 2025).count() == 4
+
+
+def test_raw_csv_file_stream_lands_files_once(spark):
+    import os
+
+    lake = Lake.fresh(spark, "test-csv-file-stream")
+    source = lake.path("csv").removeprefix("file:")
+    os.makedirs(source, exist_ok=True)
+    sink, ckpt = lake.path("out"), lake.path("ckpt")
+    for wave in (["2025.csv"], ["2025_02.csv", "2025_03.csv"]):
+        for name in wave:
+            with open(f"{source}/{name}", "w") as f:
+                f.write("\n".join(line for line in FILES[name] if line) + "\n")
+        landing.start_landing(landing.csv_file_stream(spark, source, max_files_per_trigger=1),
+                              sink, ckpt).awaitTermination()
+    got = landing.read_landed(spark, sink)
+    expected = parse_csv_lines(_lines(spark, list(FILES)), keep=("file_name",))
+    assert _key(got.collect()) == _key(expected.collect())
