@@ -71,6 +71,20 @@ def target_year(target: DataFrame, year: int) -> DataFrame:
     )
 
 
+def within_dates_of(target_rows: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The target rows whose date lies within the incoming rows' date range.
+
+    Two scalars (the least and greatest incoming date) are read with one
+    small aggregation; the range then prunes day partitions or skips row
+    groups, so a refresh of a few late days does not read the whole year.
+    Rows outside the range cannot match an incoming key or date.
+    """
+    lo, hi = incoming.agg(F.min("measurement_date"), F.max("measurement_date")).first()
+    if lo is None:
+        return target_rows.where(F.lit(False))
+    return target_rows.where(F.col("measurement_date").between(F.lit(lo), F.lit(hi)))
+
+
 def new_rows_by_key(incoming: DataFrame, target_rows: DataFrame) -> DataFrame:
     """Incoming rows whose (station_id, measurement_date, element) is not in the target.
 

@@ -130,7 +130,7 @@ def append_new_rows(lake: Lake, raw_incoming: DataFrame, year: int, match: str =
     is read. Returns the appended rows.
     """
     incoming = loading.incoming_for_year(raw_incoming, year, codes)
-    target = loading.target_year(lake.measurements(), year)
+    target = loading.within_dates_of(loading.target_year(lake.measurements(), year), incoming)
     if match == "key":
         new = loading.new_rows_by_key(incoming, target)
     elif match == "date":

@@ -32,7 +32,7 @@ def refresh_batch(lake: Lake, rows: DataFrame, batch_id: int, year: int) -> None
     spark = lake.spark
     if not path_exists(spark, f"{record}/_SUCCESS"):
         incoming = loading.incoming_for_year(rows, year)
-        target = loading.target_year(lake.measurements(), year)
+        target = loading.within_dates_of(loading.target_year(lake.measurements(), year), incoming)
         loading.new_rows_by_key(incoming, target).write.mode("overwrite").parquet(record)
     recorded = spark.read.schema(schemas.MEASUREMENTS).parquet(record)
     target = loading.target_year(lake.measurements(), year)
