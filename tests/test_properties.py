@@ -49,3 +49,27 @@ def test_date_parse_round_trips(spark, days):
     df = spark.createDataFrame([(d.strftime("%Y%m%d"), d) for d in days], "s string, d date")
     bad = df.where(parse_obs_date(F.col("s")) != F.col("d")).count()
     assert bad == 0
+
+
+field = st.text(alphabet=st.sampled_from(list('ab ,"09-')), max_size=6)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(field, field, field, st.integers(-99999, 99999), field, field, field, field),
+                min_size=20, max_size=100))
+def test_csv_lines_round_trip(spark, records):
+    from stationlake import schemas
+    from stationlake.sources import parse_csv_lines
+
+    def quote(v: str) -> str:
+        return '"' + v.replace('"', '""') + '"' if v else ""
+
+    lines = [(0, "2025.csv", 1, "ID,DATE,ELEMENT,DATA_VALUE,M_FLAG,Q_FLAG,S_FLAG,OBS_TIME")]
+    for i, r in enumerate(records):
+        text = ",".join([quote(r[0]), quote(r[1]), quote(r[2]), str(r[3]),
+                         *[quote(v) for v in r[4:]]])
+        lines.append((i + 1, "2025.csv", i + 2, text))
+    got = parse_csv_lines(spark.createDataFrame(lines, schemas.CSV_LINES)).collect()
+    want = [tuple(v if v != "" else None for v in (r[0], r[1], r[2])) + (r[3],)
+            + tuple(v if v != "" else None for v in r[4:]) for r in records]
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
