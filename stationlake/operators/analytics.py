@@ -29,8 +29,10 @@ from stationlake.functions import average_of_tenths, season_of, tenths
 class DashboardFilter:
     """Optional dashboard restrictions; an absent field restricts nothing.
 
-    Names compare exactly. Dates are inclusive. A date range also restricts
-    ``measurement_year``, so a table partitioned by year prunes partitions.
+    Names compare exactly. Dates are inclusive. With ``prune_years`` a date
+    range also restricts ``measurement_year``, so a stored table partitioned
+    by year reads only the years in range. Turn it off for relations
+    computed on the fly, where the extra predicate would only repeat work.
     """
 
     countries: Sequence[str] | None = None
@@ -38,6 +40,7 @@ class DashboardFilter:
     start_date: dt.date | str | None = None
     end_date: dt.date | str | None = None
     elements: Sequence[str] | None = None
+    prune_years: bool = True
 
     def apply(self, df: DataFrame) -> DataFrame:
         cond: Column | None = None
@@ -55,11 +58,13 @@ class DashboardFilter:
         if self.start_date is not None:
             start = _as_date(self.start_date)
             add(F.col("measurement_date") >= F.lit(start))
-            add(F.col("measurement_year") >= F.lit(start.year))
+            if self.prune_years:
+                add(F.col("measurement_year") >= F.lit(start.year))
         if self.end_date is not None:
             end = _as_date(self.end_date)
             add(F.col("measurement_date") <= F.lit(end))
-            add(F.col("measurement_year") <= F.lit(end.year))
+            if self.prune_years:
+                add(F.col("measurement_year") <= F.lit(end.year))
         return df if cond is None else df.where(cond)
 
 

@@ -27,13 +27,15 @@ from stationlake.plans.lake import CLUSTER_ORDER, Lake, parquet_bytes
 from stationlake.sources import InputTables, parse_csv_lines, parse_station_lines
 from stationlake.sources import station_line_rejects as _line_rejects
 
-# Dashboard filter used by the filtered_summary report.
+# Dashboard filter used by the filtered_summary report. These queries compute
+# the summary from the input tables, so there are no year partitions to prune.
 EUROPE_2022_TEMPERATURES = an.DashboardFilter(
     continents=["Europe"], start_date=dt.date(2022, 1, 1), end_date=dt.date(2022, 12, 31),
-    elements=["TMAX", "TMIN"],
+    elements=["TMAX", "TMIN"], prune_years=False,
 )
 # The backfill period of the headline ranking.
-BACKFILL_PERIOD = an.DashboardFilter(start_date=dt.date(2020, 1, 1), end_date=dt.date(2024, 12, 31))
+BACKFILL_PERIOD = an.DashboardFilter(start_date=dt.date(2020, 1, 1), end_date=dt.date(2024, 12, 31),
+                                     prune_years=False)
 INCREMENTAL_YEAR = 2024
 
 

@@ -43,10 +43,13 @@ def parse_csv_lines(
     data = lines.where(F.col("line") != "")
     if header_line_no is not None:
         data = data.where(F.col("line_no") != header_line_no)
+    # inline(array(struct)) expands the parsed fields as a generator, so a
+    # later filter on them stays above it and each line is parsed once (a
+    # filter pushed into a plain projection would copy the parse into every
+    # predicate that reads a field).
     parsed = data.select(
-        *keep,
-        F.from_csv(F.col("line"), F.lit(_TEXT_DDL), _CSV_OPTIONS).alias("r"),
-    ).select(*keep, "r.*")
+        *keep, F.inline(F.array(F.from_csv(F.col("line"), F.lit(_TEXT_DDL), _CSV_OPTIONS))),
+    )
     return _typed(parsed, keep)
 
 
