@@ -25,7 +25,6 @@ from stationlake.operators.cleaning import daily_fact as _fact
 from stationlake.plans import jobs
 from stationlake.plans.lake import CLUSTER_ORDER, Lake, parquet_bytes
 from stationlake.sources import InputTables, parse_csv_lines, parse_station_lines
-from stationlake.sources import station_line_rejects as _line_rejects
 
 # Dashboard filter used by the filtered_summary report. These queries compute
 # the summary from the input tables, so there are no year partitions to prune.

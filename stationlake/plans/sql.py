@@ -148,10 +148,14 @@ refreshed_summary AS ({_summary(f"({_fact(f'({_clean("refreshed")})')})")})
 """
 
 
-def _q(body: str) -> str:
+def over_models(body: str) -> str:
+    """A statement whose ``body`` can read every pipeline relation by name."""
     return _MODELS + body
 
 
+_q = over_models
+
+
 FULL_LOAD_MEASUREMENTS = _q("SELECT * FROM measurements")
 CLEAN_MEASUREMENTS = _q("SELECT * FROM clean_measurements")
 CLEAN_STATIONS = _q("SELECT * FROM clean_stations")

@@ -12,7 +12,7 @@ from tests.oracle import duckdb_rows
 def test_quantiles_are_values_within_rank_tolerance(spark, data_dir, scale):
     root = f"{data_dir}/{scale}"
     got = {r.continent: r for r in queries.tmax_quantiles_by_continent(spark, root).collect()}
-    _, rows = duckdb_rows(root, sql._q(
+    _, rows = duckdb_rows(root, sql.over_models(
         "SELECT continent, list_sort(list(measurement_value)) FROM daily_fact "
         "WHERE element = 'TMAX' GROUP BY continent"))
     assert set(got) == {r[0] for r in rows}
