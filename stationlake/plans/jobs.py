@@ -8,6 +8,7 @@ return is fixed even though the table it was computed from has changed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -69,9 +70,11 @@ def land_observation_year(lake: Lake, csv_lines: DataFrame, year: int,
         lake.land_raw(parse_csv_lines(lines), year)
     except Exception:
         return LandResult(year, FAILED, None)
-    report = profile.quality_report(lake.raw_year(year))
-    report.write.mode("overwrite").parquet(lake.path("reports", "quality", f"year={year}"))
-    return LandResult(year, LANDED, lake.raw_year(year).count())
+    report_path = lake.path("reports", "quality", f"year={year}")
+    profile.quality_report(lake.raw_year(year)).write.mode("overwrite").parquet(report_path)
+    # The report already counts the landed rows; reading it avoids a rescan.
+    rows = lake.spark.read.parquet(report_path).agg(F.sum("total_rows")).first()[0]
+    return LandResult(year, LANDED, int(rows or 0))
 
 
 def land_stations(lake: Lake, station_lines: DataFrame, force: bool = False) -> DataFrame:
@@ -210,9 +213,16 @@ def daily_refresh_and_rebuild(lake: Lake, csv_lines: DataFrame, station_lines: D
 
 
 def prepare_lake(lake: Lake, daily_obs: DataFrame) -> Lake:
-    """A deployment whose raw zone and measurements table hold ``daily_obs``."""
-    seed_raw_zone(lake, daily_obs)
-    full_load(lake, lake.raw_zone().select(*schemas.RAW_OBSERVATION_COLUMNS))
+    """A deployment whose raw zone and measurements table hold ``daily_obs``.
+
+    The two writes are independent, so they run as concurrent Spark jobs and
+    share the cluster's task slots.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        seeded = pool.submit(seed_raw_zone, lake, daily_obs)
+        loaded = pool.submit(lambda: lake.replace_measurements(loading.load_projection(daily_obs)))
+        seeded.result()
+        loaded.result()
     return lake
 
 
