@@ -8,10 +8,10 @@ countries or elements without code changes.
 from __future__ import annotations
 
 # Loaded countries: two-letter station-ID prefix, country name, continent.
-# These are the 26 codes the published pipeline loads. Two labels differ from
-# FIPS 10-4, which the prefixes otherwise follow: there, CL is not Chile
-# (Chile is CI) and SG is Senegal (Singapore is SN). The labels are kept as
-# the pipeline publishes them.
+# These are the 26 codes loaded by default. Two labels differ from FIPS 10-4,
+# which the prefixes otherwise follow: there, CL is not Chile (Chile is CI)
+# and SG is Senegal (Singapore is SN). The labels are kept as they are so that
+# existing reports and dashboards keep their country names.
 COUNTRIES: tuple[tuple[str, str, str], ...] = (
     ("US", "United States", "North America"),
     ("CA", "Canada", "North America"),
@@ -52,7 +52,7 @@ UNKNOWN = "Unknown"
 # Core elements kept by cleaning, with their unit after conversion.
 TEMPERATURE_ELEMENTS: tuple[str, ...] = ("TMAX", "TMIN")
 CORE_ELEMENTS: tuple[str, ...] = ("TMAX", "TMIN", "PRCP", "SNOW", "SNWD")
-# Elements published in tenths, divided by 10 on conversion.
+# Elements the feed reports in tenths, divided by 10 on conversion.
 TENTHS_ELEMENTS: tuple[str, ...] = ("TMAX", "TMIN", "PRCP")
 UNITS: dict[str, str] = {
     "TMAX": "celsius",

@@ -99,8 +99,8 @@ def new_rows_by_key(incoming: DataFrame, target_rows: DataFrame) -> DataFrame:
 def new_rows_by_date(incoming: DataFrame, target_rows: DataFrame) -> DataFrame:
     """Incoming rows whose date has no target row with a non-NULL station and element.
 
-    This is how the published statement binds its correlated columns: one
-    loaded row blocks its whole day. The loaded dates of one year number at
+    This is the day-level rule: one loaded row blocks its whole day, so late
+    stations and late elements of a loaded day are not appended. The loaded dates of one year number at
     most 366, so they are broadcast.
     """
     dates = (

@@ -128,8 +128,8 @@ def append_new_rows(lake: Lake, raw_incoming: DataFrame, year: int, match: str =
     """Append one year's incoming raw rows that are not loaded yet; insert-only.
 
     ``match="key"`` skips rows whose (station, date, element) is loaded;
-    ``match="date"`` skips rows whose date has any loaded row, the published
-    statement's literal behaviour. Only the year's partition of the target
+    ``match="date"`` skips rows whose date has any loaded row, the stricter
+    day-level rule. Only the year's partition of the target
     is read. Returns the appended rows.
     """
     incoming = loading.incoming_for_year(raw_incoming, year, codes)
