@@ -91,3 +91,30 @@ def station_freshness(measurements: DataFrame) -> DataFrame:
     behind = F.datediff(F.lit(newest), F.col("last_date")) if newest else F.lit(None).cast("int")
     return per_station.select("station_id", "country_code", "first_date", "last_date", "n_rows",
                               behind.alias("days_behind"))
+
+
+def snow_season_summary(fact: DataFrame) -> DataFrame:
+    """Per country and snow season (July to June, named by its starting year).
+
+    Readings are first reduced to one row per station-day with the day's
+    largest SNOW and SNWD. Then per country and season: station-days with a
+    snow reading, days with snow on the ground (SNWD above 0), days with
+    snowfall (SNOW above 0), and the largest depth and daily snowfall.
+    """
+    e, v = F.col("element"), F.col("measurement_value")
+    season = F.when(F.col("measurement_month") >= 7, F.col("measurement_year")) \
+        .otherwise(F.col("measurement_year") - 1)
+    days = (
+        fact.where(e.isin("SNOW", "SNWD"))
+        .groupBy("country_name", "station_id", "measurement_date",
+                 season.alias("season_start_year"))
+        .agg(F.max(F.when(e == "SNOW", v)).alias("snow_mm"),
+             F.max(F.when(e == "SNWD", v)).alias("depth_mm"))
+    )
+    return days.groupBy("country_name", "season_start_year").agg(
+        F.count(F.lit(1)).alias("n_station_days"),
+        F.count_if(F.col("depth_mm") > 0).alias("snow_cover_days"),
+        F.count_if(F.col("snow_mm") > 0).alias("snowfall_days"),
+        F.max("depth_mm").alias("max_depth_mm"),
+        F.max("snow_mm").alias("max_daily_snowfall_mm"),
+    )

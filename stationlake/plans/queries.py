@@ -527,3 +527,8 @@ def rolling_country_tmax(spark: SparkSession, root: str) -> DataFrame:
 def station_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per loaded station, the last day with data and how far it lags the newest day."""
     return climate.station_freshness(Models(spark, root).measurements)
+
+
+def snow_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per country and July-June snow season: snow-cover and snowfall days, largest depth and fall."""
+    return climate.snow_season_summary(Models(spark, root).fact)

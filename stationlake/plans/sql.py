@@ -512,3 +512,16 @@ STATION_FRESHNESS = _q("""SELECT station_id, ANY_VALUE(country_code) AS country_
   CAST(datediff('day', MAX(measurement_date), (SELECT MAX(measurement_date) FROM measurements)) AS INTEGER)
     AS days_behind
 FROM measurements GROUP BY station_id""")
+
+SNOW_SEASON_SUMMARY = _q("""SELECT country_name, season_start_year, COUNT(*) AS n_station_days,
+  COUNT(*) FILTER (WHERE depth_mm > 0) AS snow_cover_days,
+  COUNT(*) FILTER (WHERE snow_mm > 0) AS snowfall_days,
+  MAX(depth_mm) AS max_depth_mm, MAX(snow_mm) AS max_daily_snowfall_mm
+FROM (SELECT country_name, station_id, measurement_date,
+        CASE WHEN measurement_month >= 7 THEN measurement_year ELSE measurement_year - 1 END
+          AS season_start_year,
+        MAX(measurement_value) FILTER (WHERE element = 'SNOW') AS snow_mm,
+        MAX(measurement_value) FILTER (WHERE element = 'SNWD') AS depth_mm
+      FROM daily_fact WHERE element IN ('SNOW', 'SNWD')
+      GROUP BY country_name, station_id, measurement_date, season_start_year)
+GROUP BY country_name, season_start_year""")
