@@ -38,15 +38,17 @@ def build_session(master: str | None = None, app_name: str = "stationlake",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, else the session's checkpoint folder.
 
-    Falls back to the session's checkpoint directory, then to the SQL
-    warehouse directory (shared storage on a configured cluster).
+    A local session without either uses its warehouse folder, since driver
+    and tasks then share one machine. On a cluster that raises an error: a
+    folder that only some hosts see would lose data.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all hosts share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
