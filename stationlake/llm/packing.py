@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stationlake.llm.batches import as_text, by_bytes, ranges
-from stationlake.llm.tokenizing import SpacelessEncoder, load_tokenizer
+from stationlake.llm.tokenizing import load_tokenizer, spaceless_encoder
 from stationlake.session import new_work_dir
 
 SHARD_TOKENS = 8_000_000
@@ -118,7 +118,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4
     width = np.uint16 if vocabulary <= 1 << 16 else np.uint32
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SpacelessEncoder(tokenizer)
+        encoder = spaceless_encoder(tokenizer)
         for batch in by_bytes(batches, "text"):
             ids, starts = encoder.encode(as_text(batch.column("text")))
             ids = np.insert(ids, starts[1:], end_id).astype(width)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stationlake.llm.batches import as_text, by_bytes
-from stationlake.llm.tokenizing import SpacelessEncoder
+from stationlake.llm.tokenizing import spaceless_encoder
 
 SEGMENT_TOKENS = 1 << 20
 # Bits of the upper part between two entries of the select directory.
@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder = TaskContext.get().partitionId(), SpacelessEncoder(tokenizer)
+        part, encoder = TaskContext.get().partitionId(), spaceless_encoder(tokenizer)
         id_type = np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         segment = first = 0
         for batch in by_bytes(batches, "text", SEGMENT_TOKENS * 4):

@@ -26,8 +26,8 @@ from stationlake.llm.batches import ranges
 _SPACES = r"\t-\r\x1c-\x20\x{85}\p{Z}"
 _UNSAFE_SPACE = rf"^ | $|[{_SPACES}] | [{_SPACES}]"
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-# Pieces kept between batches of a task; beyond it the memory is emptied.
-CACHED_PIECES = 400_000
+# Pieces a worker process remembers; beyond it the memory is emptied.
+CACHED_PIECES = 800_000
 BATCH_BYTES = 1 << 20
 
 
@@ -113,9 +113,10 @@ class SpacelessEncoder:
 
     def _learn(self, words: list[str]) -> np.ndarray:
         """Positions in the pool of the given distinct words, encoding those not met before."""
-        if len(self.known) + len(words) > CACHED_PIECES:
-            self._clear()
         new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > CACHED_PIECES:
+            self._clear()
+            new = words
         if new:
             encoded = [e.ids for e in encode_distinct(self.tokenizer, new)]
             counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
@@ -148,3 +149,9 @@ class SpacelessEncoder:
             ids = np.insert(ids, starts[i], np.array(own, np.uint32))
             starts[i + 1:] += len(own)
         return ids, starts
+
+
+@lru_cache(maxsize=1)
+def spaceless_encoder(path: str) -> SpacelessEncoder:
+    """The encoder of a worker process, whose known words serve all of its tasks."""
+    return SpacelessEncoder(path)
