@@ -136,7 +136,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4
         for batch in batches:
             ids, starts = id_arrays(batch.column("ids"), width)
             doc = np.repeat(np.arange(batch.num_rows, dtype=np.int64), np.diff(starts))
-            found += np.bincount(np.unique(doc * vocabulary + ids) % vocabulary, minlength=vocabulary)
+            # Sorting beats np.unique here, which hashes when no counts are asked for.
+            keys = np.sort(doc * vocabulary + ids)
+            found += np.bincount(keys[np.diff(keys, prepend=-1) > 0] % vocabulary, minlength=vocabulary)
             n, total = n + batch.num_rows, total + len(ids)
         terms = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays(
