@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm.contamination import benchmark_finder, is_contaminated
+from stationlake.llm.line_chunks import remove_shared_passages
+from stationlake.llm.near_duplicates import near_duplicates
 from stationlake.llm.packing import pack_documents
 from stationlake.llm.quality import fit_quality_model, quality_score
 from stationlake.llm.repetition import passes, repetition
@@ -83,3 +85,14 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", quality_score(docs["text"], model).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near duplicates; the one with the smallest id is kept."""
+    return near_duplicates(table(spark, root, "documents")).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with passages cut out that an earlier document holds."""
+    return remove_shared_passages(table(spark, root, "documents")).select("doc_id", "text", "removed_chars")
