@@ -13,6 +13,7 @@ from stationlake.llm.contamination import benchmark_finder, is_contaminated
 from stationlake.llm.line_chunks import remove_shared_passages
 from stationlake.llm.near_duplicates import near_duplicates
 from stationlake.llm.packing import pack_documents
+from stationlake.llm.page_text import extract_pages
 from stationlake.llm.quality import fit_quality_model, quality_score
 from stationlake.llm.repetition import passes, repetition
 from stationlake.llm.token_counts import count_tokens
@@ -96,3 +97,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document with passages cut out that an earlier document holds."""
     return remove_shared_passages(table(spark, root, "documents")).select("doc_id", "text", "removed_chars")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    return extract_pages(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
