@@ -173,10 +173,10 @@ def signed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         + ", ".join(f"s{k} bigint" for k in range(LONGS)) + ", bands array<bigint>, text string")), "signatures")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full shingle sets are similar enough."""
+def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with how many shingles their full sets share and have in all."""
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text_b", 4 << 20):
             both = pa.concat_arrays([batch.column("text_a"), batch.column("text_b")]).dictionary_encode()
             codes, n = both.indices.to_numpy(), batch.num_rows
@@ -184,16 +184,21 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             for at in range(0, len(both.dictionary), 1 << _DOC_BITS):
                 values, bounds = shingle_sets(both.dictionary.slice(at, 1 << _DOC_BITS))
                 sets += [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-            keep = np.zeros(n, bool)
-            for i in range(n):
-                x, y = sets[codes[i]], sets[codes[n + i]]
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                keep[i] = 100 * shared >= SIMILARITY_PERCENT * (len(x) + len(y) - shared)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            both_have = np.array([len(np.intersect1d(sets[codes[i]], sets[codes[n + i]], assume_unique=True))
+                                  for i in range(n)], np.int64)
+            in_all = np.array([len(sets[codes[i]]) + len(sets[codes[n + i]]) for i in range(n)]) - both_have
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(both_have),
+                                              pa.array(in_all)], names=["a", "b", "shared", "total"])
 
     with_a = pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_b.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint")
+    return with_b.select("a", "b", "text_a", "text_b").mapInArrow(
+        compare, "a bigint, b bigint, shared bigint, total bigint")
+
+
+def linked(pairs: DataFrame) -> DataFrame:
+    """The compared pairs that are similar enough."""
+    return pairs.where(100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("total")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -211,11 +216,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     signed = rows.join(classes.select(F.col("class").alias("row")), "row", "left_semi")
     packed = [f"s{k}" for k in range(LONGS)]
 
-    banded = signed.select("row", F.explode("bands").alias("band"))
+    banded = signed.select("row", F.posexplode("bands").alias("place", "band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(banded.join(sizes, "band"), "buckets")
     involved = shared.groupBy("row").agg(F.sum("n").alias("weight"))
-    known = stored(rows.select("row", *packed, "text").join(involved, "row"), "candidates")
+    known = stored(rows.select("row", *packed, "bands", "text").join(involved, "row"), "candidates")
 
     def signed_as(name: str) -> DataFrame:
         return known.select(F.col("row").alias(name), F.struct(*packed).alias(f"sign_{name}"))
@@ -224,24 +229,38 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     centres = (shared.join(known.select("row", "weight"), "row").groupBy("band")
                .agg(F.max_by(F.col("row"), F.struct("weight", "row")).alias("a")))
     first = shared.join(centres, "band").select("a", F.col("row").alias("b")).where("a <> b").distinct()
-    compared = first.join(signed_as("a"), "a").join(signed_as("b"), "b").where(may_match("sign_a", "sign_b"))
-    nearest = compared.groupBy("b").agg(
+    close = first.join(signed_as("a"), "a").join(signed_as("b"), "b").where(may_match("sign_a", "sign_b"))
+    nearest = close.groupBy("b").agg(
         F.min(F.struct(mismatches("sign_a", "sign_b", range(HASHES // BATCH)).alias("d"), "a"))["a"].alias("a"))
-    links = stored(confirmed(nearest.select("a", "b"), known), "links")
+    tested = stored(compared(nearest.select("a", "b"), known), "tested")
+    groups = stored(connected_components(linked(tested)), "groups")
 
     # What is still apart in a bucket is compared class by class.
-    groups = stored(connected_components(links), "groups")
     member = shared.join(groups.withColumnRenamed("node", "row"), "row", "left").select(
-        "band", "row", F.coalesce("component", "row").alias("component"))
+        "band", "place", "row", F.coalesce("component", "row").alias("component"))
     split = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    centre = tested.select(F.col("b").alias("row"), F.col("a").alias("centre"),
+                           (1 - F.col("shared") / F.col("total")).alias("distance"))
     apart = (member.join(split.where("low < high").select("band"), "band")
-             .join(known.select("row", F.struct(*packed).alias("sign")), "row"))
-    a = apart.select("band", F.col("row").alias("a"), F.col("component").alias("of_a"), F.col("sign").alias("sign_a"))
-    b = apart.select("band", F.col("row").alias("b"), F.col("component").alias("of_b"), F.col("sign").alias("sign_b"))
-    rest = a.join(b, (a["band"] == b["band"]) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b"))
-                  & may_match("sign_a", "sign_b")).select("a", "b").distinct()
-    later = confirmed(rest, known)
-    final = connected_components(links.union(later))
+             .join(known.select("row", "bands", F.struct(*packed).alias("sign")), "row").join(centre, "row", "left"))
+
+    def side(name: str) -> DataFrame:
+        return apart.select("band", "place", F.struct(
+            "row", "component", "bands", F.coalesce("centre", "row").alias("centre"),
+            F.coalesce("distance", F.lit(0.0)).alias("distance")).alias(name), F.col("sign").alias(f"sign_{name}"))
+
+    # Jaccard distances obey the triangle inequality: two classes whose distances to one
+    # centre differ by more than the allowed distance cannot be linked.
+    far = ((F.col("a.centre") == F.col("b.centre"))
+           & (F.abs(F.col("a.distance") - F.col("b.distance")) > 1 - SIMILARITY_PERCENT / 100 + 1e-9))
+    done = (F.col("a.centre") == F.col("b.row")) | (F.col("b.centre") == F.col("a.row"))
+    # A pair that shares several buckets is taken from the first of them.
+    agree = F.zip_with("a.bands", "b.bands", lambda x, y: x == y)
+    rest = side("a").join(side("b"), ["band", "place"]).where(
+        (F.col("a.row") < F.col("b.row")) & (F.col("a.component") != F.col("b.component")) & ~far & ~done
+        & may_match("sign_a", "sign_b") & (F.array_position(agree, True) == F.col("place") + 1))
+    later = compared(rest.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")), known)
+    final = connected_components(linked(tested).union(linked(later)))
 
     member = rows.select("row", "doc_id", "n_shingles", "digest").join(classes, "digest", "left")
     placed = stored(member.join(final.withColumnRenamed("node", "class"), "class", "left").select(
