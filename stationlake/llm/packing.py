@@ -22,7 +22,7 @@ from stationlake.llm.batches import as_text, by_bytes, ranges
 from stationlake.llm.tokenizing import load_tokenizer, spaceless_encoder
 from stationlake.session import new_work_dir
 
-SHARD_TOKENS = 8_000_000
+SHARD_TOKENS = 4_000_000
 # The seed's rarest terms form its query; neighbours come in steps of this many.
 QUERY_TERMS = 64
 NEIGHBOURS = 32

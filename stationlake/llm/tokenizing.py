@@ -27,7 +27,7 @@ _SPACES = r"\t-\r\x1c-\x20\x{85}\p{Z}"
 _UNSAFE_SPACE = rf"^ | $|[{_SPACES}] | [{_SPACES}]"
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 # Pieces a worker process remembers; beyond it the memory is emptied.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 500_000
 BATCH_BYTES = 1 << 20
 
 
