@@ -5,7 +5,8 @@ Commands:
 - ``query NAME --root R --out PATH``: run a named query over the input root
   ``R`` and write its result as Parquet to ``PATH``.
 - ``backfill --root R --lake L [--years 2020 2021 ...] [--force]``: land
-  stations, then each year; prints one status line per year.
+  stations, then each year; prints one status line per year. Exits with
+  status 1 when a year fails.
 - ``refresh --root R --lake L [--year Y] [--force] [--no-rebuild]``: the daily
   run: land the year, append new rows by key, rebuild fact, summary and checks.
   Exits with status 2 when an error-severity check fails.
@@ -58,10 +59,11 @@ def main(argv: list[str] | None = None) -> int:
     inputs = InputTables(spark, args.root)
     lake = Lake(spark, args.lake)
     if args.command == "backfill":
-        for r in jobs.backfill(lake, inputs.station_lines(), inputs.obs_csv_lines(),
-                               args.years, args.force).collect():
+        results = jobs.backfill(lake, inputs.station_lines(), inputs.obs_csv_lines(),
+                                args.years, args.force).collect()
+        for r in results:
             print(f"{r.year} {r.status} {r.rows}")
-        return 0
+        return 1 if any(r.status == jobs.FAILED for r in results) else 0
     appended = jobs.refresh_year(lake, inputs.obs_csv_lines(), args.year, args.force)
     print(f"appended {appended.count()} rows for {args.year}")
     if args.no_rebuild:

@@ -92,7 +92,8 @@ def new_rows_by_key(incoming: DataFrame, target_rows: DataFrame) -> DataFrame:
     all kept. ``target_rows`` should be limited to the incoming rows' year so
     only one partition is read.
     """
-    keys = target_rows.select(*MEASUREMENT_KEY)
+    # A key sent many times is reduced to one row before the shuffle.
+    keys = target_rows.select(*MEASUREMENT_KEY).distinct()
     return incoming.join(keys, list(MEASUREMENT_KEY), "left_anti").select(*incoming.columns)
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from stationlake.sources.csv_lines import parse_csv_lines
 from stationlake.sources.station_file import parse_station_lines, station_line_rejects
 
 LANDED, SKIPPED, FAILED, NOT_RUN = "landed", "skipped", "failed", "not_run"
+BAD_VALUE = "CAST_INVALID_INPUT"
 
 
 def year_file_pattern(year: int) -> str:
@@ -48,6 +50,18 @@ class LandResult:
     year: int
     status: str
     rows: int | None
+    error: str | None = None
+
+
+class LandingError(RuntimeError):
+    """Raised when a job needs a year whose files could not be landed."""
+
+
+def require_landed(result: LandResult) -> LandResult:
+    """Return the result, or raise ``LandingError`` if the year failed."""
+    if result.status == FAILED:
+        raise LandingError(f"{result.year} could not be landed: {result.error}")
+    return result
 
 
 def land_observation_year(lake: Lake, csv_lines: DataFrame, year: int,
@@ -56,7 +70,9 @@ def land_observation_year(lake: Lake, csv_lines: DataFrame, year: int,
 
     Skips a year already landed unless ``force``. A year with neither a
     landed copy nor a file fails; so does a non-integer value, in which case
-    nothing is replaced. Writes the year's quality report beside the data.
+    nothing is replaced and ``error`` says why. Any other error, such as a full
+    disk, is raised. With ``force``, files without data lines leave the year
+    landed and empty. Writes the year's quality report beside the data.
     """
     landed = lake.year_landed(year)
     if landed and not force:
@@ -65,11 +81,18 @@ def land_observation_year(lake: Lake, csv_lines: DataFrame, year: int,
     if not has_rows(lines):
         if landed:
             return LandResult(year, SKIPPED, lake.raw_year(year).count())
-        return LandResult(year, FAILED, None)
+        return LandResult(year, FAILED, None, "no file has arrived")
+    parsed = parse_csv_lines(lines)
     try:
-        lake.land_raw(parse_csv_lines(lines), year)
-    except Exception:
-        return LandResult(year, FAILED, None)
+        if has_rows(parsed):
+            lake.land_raw(parsed, year)
+        else:
+            lake.land_empty_year(year)
+    except PySparkException as e:
+        # Spark names the failed cast inside the error of the task that met it.
+        if BAD_VALUE not in str(e):
+            raise
+        return LandResult(year, FAILED, None, "a data_value is not an integer")
     report_path = lake.path("reports", "quality", f"year={year}")
     profile.quality_report(lake.raw_year(year)).write.mode("overwrite").parquet(report_path)
     # The report already counts the landed rows; reading it avoids a rescan.
@@ -150,9 +173,10 @@ def refresh_year(lake: Lake, csv_lines: DataFrame, year: int = domain.DEFAULT_RE
     """Land the year's files unless landed, then append its new rows by key.
 
     The append runs even when landing was skipped, reading the raw zone's
-    copy of the year. Returns the appended rows.
+    copy of the year. A failed landing raises an error before anything is
+    appended. Returns the appended rows.
     """
-    land_observation_year(lake, csv_lines, year, force)
+    require_landed(land_observation_year(lake, csv_lines, year, force))
     return append_new_rows(lake, lake.raw_year(year), year, "key")
 
 
@@ -227,8 +251,8 @@ def prepare_lake(lake: Lake, daily_obs: DataFrame) -> Lake:
 
 
 __all__ = [
-    "LandResult", "Rebuild", "append_new_rows", "backfill", "daily_refresh_and_rebuild",
+    "LandResult", "LandingError", "Rebuild", "append_new_rows", "backfill", "daily_refresh_and_rebuild",
     "files_of_year", "full_load", "land_observation_year", "land_stations", "prepare_lake",
-    "quarantine_observations", "rebuild_models", "record_checks", "refresh_year",
+    "quarantine_observations", "rebuild_models", "record_checks", "refresh_year", "require_landed",
     "seed_raw_zone", "year_file_pattern",
 ]

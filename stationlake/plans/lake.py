@@ -67,33 +67,16 @@ def parquet_bytes(spark: SparkSession, path: str) -> int:
     return int(sizes or 0)
 
 
-def narrow_input(df: DataFrame) -> bool:
-    """True when ``df`` reads fewer files than the cluster has task slots.
+def clustered_write(df: DataFrame, partition_col: str, order: Sequence[str]):
+    """Writer for a partitioned table whose files are sorted by ``order``.
 
-    Only the plan's file listing is consulted; nothing is executed.
+    Rows are spread by partition and leading sort keys, however many files
+    they come from: adaptive execution splits hot keys and merges small ones,
+    so each partition gets few files, and each file covers few countries and
+    elements, which Parquet min/max statistics then skip.
     """
-    return len(df.inputFiles()) < df.sparkSession.sparkContext.defaultParallelism
-
-
-def clustered_write(df: DataFrame, partition_col: str, order: Sequence[str],
-                    rebalance: bool | None = None):
-    """Writer for a year-partitioned table whose files are sorted by ``order``.
-
-    Each task sorts its own rows and writes them, so a load of a large input
-    costs no shuffle: row groups inside every file cover narrow ranges of
-    country and element, and Parquet min/max statistics skip them for those
-    filters. ``rebalance`` first spreads rows by (partition, leading keys),
-    letting adaptive execution split hot keys and merge small ones. It costs
-    a shuffle, so by default it is used only for a narrow input (fewer files
-    than task slots), where it buys parallel sorting and writing;
-    pass True for compaction of many small files and False to never shuffle.
-    """
-    laid_out = df
-    if rebalance is None:
-        rebalance = narrow_input(df)
-    if rebalance:
-        laid_out = laid_out.hint("rebalance", partition_col, *order[:2])
-    return laid_out.sortWithinPartitions(partition_col, *order).write.partitionBy(partition_col)
+    spread = df.hint("rebalance", partition_col, *order[:2])
+    return spread.sortWithinPartitions(partition_col, *order).write.partitionBy(partition_col)
 
 
 @dataclass(frozen=True)
@@ -168,6 +151,11 @@ class Lake:
         (rows.hint("rebalance", "year").write.partitionBy("year").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.raw_yearly))
 
+    def land_empty_year(self, year: int) -> None:
+        """Replace a year's raw copy by one without rows."""
+        self.spark.createDataFrame([], schemas.RAW_OBSERVATIONS).coalesce(1).write.mode("overwrite").parquet(
+            self.raw_year_path(year))
+
     def raw_zone(self, years: Sequence[int] | None = None) -> DataFrame:
         """Every landed year as one relation, repeats kept; ``year`` last."""
         schema = schemas.RAW_ZONE

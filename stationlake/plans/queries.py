@@ -125,7 +125,9 @@ def daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def filtered_summary(spark: SparkSession, root: str) -> DataFrame:
     """Summary rows for European TMAX and TMIN readings of 2022."""
-    return an.filtered_summary(Models(spark, root).summary, EUROPE_2022_TEMPERATURES)
+    m = Models(spark, root)
+    readings = _clean(loading.incoming_for_year(m.raw, 2022))
+    return an.filtered_summary(an.daily_summary(_fact(readings, m.clean_stations)), EUROPE_2022_TEMPERATURES)
 
 
 # -- dashboard analytics -----------------------------------------------------------
@@ -394,7 +396,7 @@ def land_observation_file(spark: SparkSession, root: str) -> DataFrame:
     m = Models(spark, root)
     lake = Lake.fresh(spark, "land")
     jobs.seed_raw_zone(lake, m.raw)
-    jobs.land_observation_year(lake, m.inputs.obs_csv_lines(), domain.DEFAULT_REFRESH_YEAR)
+    jobs.require_landed(jobs.land_observation_year(lake, m.inputs.obs_csv_lines(), domain.DEFAULT_REFRESH_YEAR))
     return lake.raw_year(domain.DEFAULT_REFRESH_YEAR)
 
 
@@ -411,7 +413,7 @@ def raw_zone_scan(spark: SparkSession, root: str) -> DataFrame:
     m = Models(spark, root)
     lake = Lake.fresh(spark, "raw-zone")
     jobs.seed_raw_zone(lake, m.raw)
-    jobs.land_observation_year(lake, m.inputs.obs_csv_lines(), domain.DEFAULT_REFRESH_YEAR)
+    jobs.require_landed(jobs.land_observation_year(lake, m.inputs.obs_csv_lines(), domain.DEFAULT_REFRESH_YEAR))
     return lake.raw_zone().select(*schemas.RAW_OBSERVATION_COLUMNS)
 
 
@@ -426,7 +428,7 @@ def storage_report(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake.fresh(spark, "storage")
     sizes = []
     for y in sorted(years):
-        jobs.land_observation_year(lake, lines, y, force=True)
+        jobs.require_landed(jobs.land_observation_year(lake, lines, y, force=True))
         sizes.append((y, parquet_bytes(spark, lake.raw_year_path(y))))
     parquet = spark.createDataFrame(sizes, "year int, _parquet_bytes bigint")
     mib = F.lit(1048576.0)
@@ -463,14 +465,14 @@ def append_new_rows_by_date(spark: SparkSession, root: str) -> DataFrame:
 def late_rows_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Per station, the 2024 rows a key-based append adds."""
     m = Models(spark, root)
-    target = loading.target_year(m.measurements, INCREMENTAL_YEAR)
+    target = loading.incoming_for_year(m.raw, INCREMENTAL_YEAR)
     return loading.late_rows_by_station(loading.new_rows_by_key(_incoming(m), target))
 
 
 def corrected_readings(spark: SparkSession, root: str) -> DataFrame:
     """2024 keys re-sent with values that differ from those loaded."""
     m = Models(spark, root)
-    target = loading.target_year(m.measurements, INCREMENTAL_YEAR)
+    target = loading.incoming_for_year(m.raw, INCREMENTAL_YEAR)
     return loading.corrected_readings(_incoming(m), target)
 
 
@@ -497,7 +499,7 @@ def refreshed_summary(m: Models, year: int = domain.DEFAULT_REFRESH_YEAR) -> Dat
     """
     lines = jobs.files_of_year(m.inputs.obs_csv_lines(), year)
     incoming = loading.incoming_for_year(parse_csv_lines(lines), year)
-    appended = loading.new_rows_by_key(incoming, loading.target_year(m.measurements, year))
+    appended = loading.new_rows_by_key(incoming, loading.incoming_for_year(m.raw, year))
     refreshed = m.measurements.unionByName(appended)
     return an.daily_summary(_fact(_clean(refreshed), m.clean_stations))
 
