@@ -34,8 +34,10 @@ from stationlake.llm.storage import stored
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
-# Signature values kept for comparison, four bits each, and how many are compared at a time.
-HASHES, BATCH = 256, 64
+# Signature values kept for comparison, four bits each, and how many make a batch.
+HASHES, BATCH = 512, 64
+# Batches compared before each decision.
+DECISIONS = (1, 2, 4, 8)
 LONGS = HASHES // 16
 MISS_PROBABILITY = 1e-4
 
@@ -88,7 +90,7 @@ def signatures(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def least_matches() -> list[int]:
-    """Matching values needed after each batch for a pair to stay a candidate.
+    """Matching values needed at each decision for a pair to stay a candidate.
 
     Under a uniform prior, fewer matches leave less than ``MISS_PROBABILITY``
     that the pair's similarity is high enough. Different values still agree in
@@ -97,7 +99,7 @@ def least_matches() -> list[int]:
     s = (np.arange(4000) + 0.5) / 4000
     p = s + (1 - s) / 16
     needed = []
-    for n in range(BATCH, HASHES + 1, BATCH):
+    for n in (BATCH * batches for batches in DECISIONS):
         for m in range(n + 1):
             log = m * np.log(p) + (n - m) * np.log1p(-p)
             weight = np.exp(log - log.max())
@@ -122,7 +124,7 @@ def mismatches(a: str, b: str, batches: range) -> Column:
 def may_match(a: str, b: str) -> Column:
     """The sequential test over signature batches, ending at the first that rules the pair out."""
     test = F.lit(True)
-    for k, needed in enumerate(least_matches(), 1):
+    for k, needed in zip(DECISIONS, least_matches()):
         test = test & (mismatches(a, b, range(k)) <= k * BATCH - needed)
     return test
 
