@@ -179,17 +179,15 @@ def country_yearly_change(df: DataFrame, filters: DashboardFilter | None = None)
     """Average TMAX per country and year with its change from the previous year.
 
     A year whose previous calendar year has no rows gets NULL; gaps are not
-    bridged. The self-join runs on the aggregated rows only.
+    bridged. The window sees the aggregated rows only.
     """
     yearly = _average_by(
         _restrict(df, filters, ["TMAX"]), ["country_name", "measurement_year"], "avg_tmax_c",
     )
-    prev = yearly.select(
-        "country_name",
-        (F.col("measurement_year") + 1).alias("measurement_year"),
-        F.col("avg_tmax_c").alias("prev_avg_tmax_c"),
-    )
-    return yearly.join(prev, ["country_name", "measurement_year"], "left").select(
+    by_year = Window.partitionBy("country_name").orderBy("measurement_year")
+    adjacent = F.lag("measurement_year").over(by_year) == F.col("measurement_year") - 1
+    previous = F.when(adjacent, F.lag("avg_tmax_c").over(by_year))
+    return yearly.withColumn("prev_avg_tmax_c", previous).select(
         "country_name", "measurement_year", "n_obs", "avg_tmax_c", "prev_avg_tmax_c",
         (F.col("avg_tmax_c") - F.col("prev_avg_tmax_c")).alias("change_c"),
     )
@@ -201,22 +199,11 @@ def continent_trend_slope(trend: DataFrame) -> DataFrame:
     Takes ``continent_yearly_trend`` rows; each year weighs the same. NULL
     when a continent has fewer than two years.
     """
-    x = F.col("measurement_year").cast("double")
-    y = F.col("avg_tmax_c")
-    stats = trend.groupBy("continent").agg(
+    return trend.groupBy("continent").agg(
         F.count(F.lit(1)).alias("n_years"),
         F.min("measurement_year").alias("first_year"),
         F.max("measurement_year").alias("last_year"),
-        F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
-    )
-    dev = trend.join(stats, "continent").groupBy("continent").agg(
-        F.sum((x - F.col("_mx")) * (y - F.col("_my"))).alias("_sxy"),
-        F.sum((x - F.col("_mx")) * (x - F.col("_mx"))).alias("_sxx"),
-    )
-    return stats.join(dev, "continent").select(
-        "continent", "n_years", "first_year", "last_year",
-        F.when(F.col("n_years") >= 2, F.try_divide(F.col("_sxy"), F.col("_sxx")))
-        .alias("slope_c_per_year"),
+        F.regr_slope("avg_tmax_c", F.col("measurement_year").cast("double")).alias("slope_c_per_year"),
     )
 
 
@@ -307,25 +294,32 @@ def coldest_readings(fact: DataFrame, n: int = 10, filters: DashboardFilter | No
 
 # -- extremes, seasons, spread ---------------------------------------------------
 
+# More days than lie between the first and the last possible date.
+_DAYS = 1 << 23
+
+
 def regional_extremes(fact: DataFrame, region: str, filters: DashboardFilter | None = None) -> DataFrame:
     """Per region, the highest TMAX and the lowest TMIN reading with station and day.
 
     ``region`` is ``country_name`` or ``continent``. Ties go to the earliest
-    date, then the lowest station ID. One partial-aggregated pass: the
-    minimum of (signed value, date, station) per region and element.
+    date, then the lowest station ID. Readings are first reduced to one number
+    per station, which holds the value above the day and so needs no sort;
+    stations are compared after that.
     """
     rows = _restrict(fact, filters, ["TMAX", "TMIN"])
-    signed = F.when(F.col("element") == "TMAX", -F.col("measurement_value")).otherwise(
-        F.col("measurement_value"))
-    best = rows.groupBy(F.col(region).alias("region"), "element").agg(
-        F.min(F.struct(signed.alias("v"), F.col("measurement_date").alias("d"),
-                       F.col("station_id").alias("s"))).alias("best")
-    )
-    value = F.when(F.col("element") == "TMAX", -F.col("best.v")).otherwise(F.col("best.v"))
+    sign = F.when(F.col("element") == "TMAX", -1).otherwise(1)
+    packed = sign * tenths(F.col("measurement_value")) * _DAYS + F.unix_date("measurement_date") + _DAYS // 2
+    per_station = rows.groupBy(F.col(region).alias("region"), "element", "station_id").agg(
+        F.min(packed).alias("packed"))
+    best = per_station.groupBy("region", "element").agg(
+        F.min(F.struct("packed", "station_id")).alias("best"))
+    day = F.pmod(F.col("best.packed"), F.lit(_DAYS))
+    value = sign * ((F.col("best.packed") - day) / F.lit(_DAYS)) / 10
     # Adding 0.0 turns the -0.0 a negated zero reading would give back into 0.0.
     return best.select(
         "region", "element", (value + F.lit(0.0)).alias("value_c"),
-        F.col("best.d").alias("measurement_date"), F.col("best.s").alias("station_id"),
+        F.date_from_unix_date((day - _DAYS // 2).cast("int")).alias("measurement_date"),
+        F.col("best.station_id").alias("station_id"),
     )
 
 

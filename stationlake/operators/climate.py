@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions import average_of_tenths, tenths
+from stationlake.operators.loading import country_code_of
 
 
 def station_days(fact: DataFrame) -> DataFrame:
@@ -83,13 +84,12 @@ def station_freshness(measurements: DataFrame) -> DataFrame:
     """
     newest = measurements.agg(F.max("measurement_date")).first()[0]
     per_station = measurements.groupBy("station_id").agg(
-        F.first("country_code").alias("country_code"),
         F.min("measurement_date").alias("first_date"),
         F.max("measurement_date").alias("last_date"),
         F.count(F.lit(1)).alias("n_rows"),
     )
     behind = F.datediff(F.lit(newest), F.col("last_date")) if newest else F.lit(None).cast("int")
-    return per_station.select("station_id", "country_code", "first_date", "last_date", "n_rows",
+    return per_station.select("station_id", country_code_of(F.col("station_id")).alias("country_code"), "first_date", "last_date", "n_rows",
                               behind.alias("days_behind"))
 
 

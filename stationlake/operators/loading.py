@@ -30,18 +30,20 @@ def in_loaded_countries(raw: DataFrame, codes: Sequence[str] = domain.COUNTRY_CO
     return raw.where(country_code_of(F.col("station_id")).isin(list(codes)))
 
 
-def load_projection(raw: DataFrame, codes: Sequence[str] = domain.COUNTRY_CODES) -> DataFrame:
+def load_projection(raw: DataFrame, codes: Sequence[str] = domain.COUNTRY_CODES,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Raw observations of the loaded countries in the measurements layout.
 
     Keeps every row of a loaded country (flagged, sentinel, NULL, non-core
     and repeated rows included). ``measurement_date`` is parsed from the
     ``yyyyMMdd`` text; an impossible day fails the whole load under ANSI mode.
+    The columns named in ``keep`` follow unchanged.
     """
     return in_loaded_countries(raw, codes).select(
         country_code_of(F.col("station_id")).alias("country_code"),
         "station_id",
         parse_obs_date("date").alias("measurement_date"),
-        "element", "data_value", "m_flag", "q_flag", "s_flag", "obs_time",
+        "element", "data_value", "m_flag", "q_flag", "s_flag", "obs_time", *keep,
     )
 
 
@@ -55,9 +57,10 @@ def in_year(raw: DataFrame, year: int) -> DataFrame:
 
 def incoming_for_year(
     raw: DataFrame, year: int, codes: Sequence[str] = domain.COUNTRY_CODES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Incoming raw rows of one calendar year, projected for loading."""
-    return load_projection(in_year(raw, year), codes)
+    return load_projection(in_year(raw, year), codes, keep)
 
 
 def target_year(target: DataFrame, year: int) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions import average_of_tenths, is_blank, tenths, year_of_date_text
+from stationlake.functions import average_of_tenths, is_blank, tenths, unit_of, year_of_date_text
 
 TOP_ELEMENTS = 5
 
@@ -127,13 +127,12 @@ def element_value_profile(clean: DataFrame) -> DataFrame:
     """Per core element after conversion: unit, rows, minimum, maximum, mean."""
     value = F.col("measurement_value")
     agg = clean.groupBy("element").agg(
-        F.min("unit").alias("unit"),
         F.count(F.lit(1)).alias("n_obs"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
         F.sum(tenths(value)).alias("_sum_tenths"),
     )
     return agg.select(
-        "element", "unit", "n_obs", "min_value", "max_value",
+        "element", unit_of(F.col("element")).alias("unit"), "n_obs", "min_value", "max_value",
         average_of_tenths(F.col("_sum_tenths"), F.col("n_obs")).alias("avg_value"),
     )

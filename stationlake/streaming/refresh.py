@@ -2,17 +2,20 @@
 
 Each micro-batch runs the same insert-only append as the batch refresh:
 parse, keep the year's in-scope rows, drop those whose (station, date,
-element) is already loaded, append the rest. The batch's appended rows are
-first recorded under ``stream_batches/batch_id=N``; a commit marker follows
-the append. A batch replayed after a failure finds its record and appends
-only the recorded rows still missing from the table, so the table gains
-each row once.
+element) is already loaded, append the rest. A key that an earlier batch took
+from the same file does not count as loaded, so a file gives the same rows
+however it is split into batches. The rows of a batch are first recorded with
+their file name under ``stream_batches/batch_id=N``; a commit marker follows
+the append. A batch replayed after a failure finds its record and appends what
+the table still lacks of it, repeats included.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from stationlake import schemas
 from stationlake.operators import loading
@@ -24,22 +27,44 @@ def _record_path(lake: Lake, batch_id: int) -> str:
     return lake.path("stream_batches", f"batch_id={batch_id}")
 
 
+def _recorded_before(lake: Lake, batch_id: int) -> DataFrame:
+    """The rows that earlier batches appended, with the file each came from."""
+    schema = StructType([*schemas.MEASUREMENTS.fields, StructField("file_name", StringType()),
+                         StructField("batch_id", LongType())])
+    base = lake.path("stream_batches")
+    if not path_exists(lake.spark, base):
+        return lake.spark.createDataFrame([], schema)
+    return lake.spark.read.schema(schema).parquet(base).where(F.col("batch_id") < batch_id)
+
+
+def _new_rows(lake: Lake, rows: DataFrame, batch_id: int, year: int) -> DataFrame:
+    """The batch's rows whose key is not loaded, or was loaded from the same file."""
+    key = list(loading.MEASUREMENT_KEY)
+    incoming = loading.incoming_for_year(rows, year, keep=["file_name"])
+    target = loading.within_dates_of(loading.target_year(lake.measurements(), year), incoming)
+    loaded = target.select(*key).distinct().withColumn("_loaded", F.lit(True))
+    same_file = (_recorded_before(lake, batch_id).select(*key, "file_name").distinct()
+                 .withColumn("_same_file", F.lit(True)))
+    return (incoming.join(loaded, key, "left").join(same_file, [*key, "file_name"], "left")
+            .where("_loaded is null or _same_file").select(*incoming.columns))
+
+
 def refresh_batch(lake: Lake, rows: DataFrame, batch_id: int, year: int) -> None:
-    """Append one micro-batch of raw rows to the measurements table, once."""
-    record = _record_path(lake, batch_id)
-    if path_exists(lake.spark, f"{record}/_COMMITTED"):
+    """Append one micro-batch of raw rows, which carry their ``file_name``, once."""
+    spark, record = lake.spark, _record_path(lake, batch_id)
+    if path_exists(spark, f"{record}/_COMMITTED"):
         return
-    spark = lake.spark
-    if not path_exists(spark, f"{record}/_SUCCESS"):
-        incoming = loading.incoming_for_year(rows, year)
-        target = loading.within_dates_of(loading.target_year(lake.measurements(), year), incoming)
-        loading.new_rows_by_key(incoming, target).write.mode("overwrite").parquet(record)
-    recorded = spark.read.schema(schemas.MEASUREMENTS).parquet(record)
-    target = loading.target_year(lake.measurements(), year)
-    missing = recorded.join(target.select(*loading.MEASUREMENT_KEY),
-                            list(loading.MEASUREMENT_KEY), "left_anti").select(*recorded.columns)
-    staged = lake.stage(missing, f"stream-{batch_id}")
-    lake.append_measurements(staged)
+    replayed = path_exists(spark, f"{record}/_SUCCESS")
+    if not replayed:
+        _new_rows(lake, rows, batch_id, year).write.mode("overwrite").parquet(record)
+    new = spark.read.schema(schemas.MEASUREMENTS).parquet(record)
+    if replayed:
+        # What earlier batches do not explain of the table may stem from this one.
+        columns = schemas.MEASUREMENT_COLUMNS
+        table = loading.target_year(lake.measurements(), year).select(*columns)
+        there = table.exceptAll(_recorded_before(lake, batch_id).select(*columns))
+        new = lake.stage(new.select(*columns).exceptAll(there), f"stream-{batch_id}")
+    lake.append_measurements(new)
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
         f"{record}/_COMMITTED")
 
@@ -47,7 +72,7 @@ def refresh_batch(lake: Lake, rows: DataFrame, batch_id: int, year: int) -> None
 def start_refresh(lake: Lake, lines: DataFrame, year: int, checkpoint_dir: str,
                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Run the key-based append over a stream of CSV lines (see ``line_stream``)."""
-    rows = parse_csv_lines(lines)
+    rows = parse_csv_lines(lines, keep=("file_name",))
     writer = (rows.writeStream.option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda df, batch_id: refresh_batch(lake, df, batch_id, year)))
     if available_now:

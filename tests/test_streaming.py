@@ -74,11 +74,59 @@ def test_streaming_refresh_appends_new_keys_once(spark):
     table = lake.measurements().where(F.col("measurement_year") == 2025)
     assert table.count() == 4
     # Replaying a committed batch changes nothing.
-    rows = parse_csv_lines(_lines(spark, ["2025_03.csv"]))
+    rows = parse_csv_lines(_lines(spark, ["2025_03.csv"]), keep=("file_name",))
     refresh.refresh_batch(lake, rows, 0, 2025)
     assert lake.measurements().where(F.col("measurement_year") == 2025).count() == 4
 
 
+REPEATS = [("2025.csv", "USX00000001,20250101,TMAX,10,,,W,"), ("2025.csv", "USX00000001,20250101,TMAX,10,,,W,"),
+           ("2025.csv", "USX00000001,20250101,TMAX,12,,,W,"), ("2025.csv", "USX00000002,20250102,TMIN,-5,,,W,"),
+           ("2025.csv", "USX00000009,20250101,TMAX,7,,,W,")]
+
+
+def _refresh_lake(spark, name):
+    lake = Lake.fresh(spark, name)
+    jobs.full_load(lake, spark.createDataFrame(
+        [("USX00000009", "20250101", "TMAX", 6, None, None, "W", None)], schemas.RAW_OBSERVATIONS))
+    return lake
+
+
+def _batch(spark, rows):
+    lines = spark.createDataFrame([(i, f, i + 2, line) for i, (f, line) in enumerate(rows)], schemas.CSV_LINES)
+    return parse_csv_lines(lines, keep=("file_name",))
+
+
+def _values(lake):
+    return sorted((r.station_id, r.data_value) for r in lake.measurements().collect())
+
+
+LOADED = [("USX00000001", 10), ("USX00000001", 10), ("USX00000001", 12), ("USX00000002", -5), ("USX00000009", 6)]
+
+
+def test_refresh_takes_the_same_rows_however_a_file_is_split(spark):
+    for size in (5, 3, 1):
+        lake = _refresh_lake(spark, f"test-split-{size}")
+        for batch_id, at in enumerate(range(0, len(REPEATS), size)):
+            refresh.refresh_batch(lake, _batch(spark, REPEATS[at:at + size]), batch_id, 2025)
+        assert _values(lake) == LOADED
+        assert refresh.appended_rows(lake).count() == 4
+
+
+def test_replay_of_a_half_appended_batch_completes_it(spark):
+    lake = _refresh_lake(spark, "test-replay")
+    refresh.refresh_batch(lake, _batch(spark, REPEATS[:1]), 0, 2025)
+    # The second batch was recorded, and one of its two repeats of a key reached the table.
+    new = refresh._new_rows(lake, _batch(spark, REPEATS[1:]), 1, 2025)
+    new.write.parquet(refresh._record_path(lake, 1))
+    lake.append_measurements(_refreshed(spark, lake).where("data_value = 12"))
+    refresh.refresh_batch(lake, _batch(spark, REPEATS[1:]), 1, 2025)
+    assert _values(lake) == LOADED
+
+
+def _refreshed(spark, lake):
+    return spark.read.schema(schemas.MEASUREMENTS).parquet(refresh._record_path(lake, 1))
+
+
 def test_raw_csv_file_stream_lands_files_once(spark):
     import os
 
