@@ -292,6 +292,19 @@ def coldest_readings(fact: DataFrame, n: int = 10, filters: DashboardFilter | No
     return _top_readings(fact, "TMIN", False, n, filters)
 
 
+def dashboard_tiles(summary: DataFrame, filters: DashboardFilter | None = None) -> DataFrame:
+    """Both dashboard tiles: average TMAX by country, and by continent and year."""
+    def tile(rows: DataFrame, name: str) -> DataFrame:
+        missing = {c: F.lit(None).cast(t) for c, t in (("country_name", "string"), ("measurement_year", "bigint"))
+                   if c not in rows.columns}
+        return rows.withColumns(missing).select(
+            F.lit(name).alias("tile"), "country_name", "continent",
+            F.col("measurement_year").cast("bigint").alias("measurement_year"), "n_obs", "avg_tmax_c")
+
+    by_year = _average_by(_restrict(summary, filters, ["TMAX"]), ["continent", "measurement_year"], "avg_tmax_c")
+    return tile(tmax_by_country(summary, filters), "country").union(tile(by_year, "continent_year"))
+
+
 # -- extremes, seasons, spread ---------------------------------------------------
 
 # More days than lie between the first and the last possible date.

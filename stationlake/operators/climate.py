@@ -118,3 +118,45 @@ def snow_season_summary(fact: DataFrame) -> DataFrame:
         F.max("depth_mm").alias("max_depth_mm"),
         F.max("snow_mm").alias("max_daily_snowfall_mm"),
     )
+
+
+def station_day_table(fact: DataFrame) -> DataFrame:
+    """One row per station and day of the fact, with one column per core element.
+
+    A day's running values are reduced to its greatest reading, TMIN to its
+    least. A column is NULL when the day has no reading of its element.
+    """
+    e, v = F.col("element"), F.col("measurement_value")
+    return fact.groupBy("station_id", "measurement_date", "country_name", "continent").agg(
+        F.max(F.when(e == "TMAX", v)).alias("tmax_c"),
+        F.min(F.when(e == "TMIN", v)).alias("tmin_c"),
+        F.max(F.when(e == "PRCP", v)).alias("prcp_mm"),
+        F.max(F.when(e == "SNOW", v)).alias("snow_mm"),
+        F.max(F.when(e == "SNWD", v)).alias("snwd_mm"),
+    )
+
+
+def heat_waves(days: DataFrame, excess: float = 5.0, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive days far above the station's normal.
+
+    Takes ``station_day_table`` rows. The normal is the station's mean
+    ``tmax_c`` of the calendar month over all years; a day is hot when it lies
+    ``excess`` degrees or more above it, compared in whole tenths times the
+    number of days, so without rounding. A day without ``tmax_c`` ends a run.
+    """
+    month = Window.partitionBy("station_id", F.month("measurement_date"))
+    t = tenths(F.col("tmax_c"))
+    compared = days.where(F.col("tmax_c").isNotNull()).select(
+        "station_id", "measurement_date", "country_name", "tmax_c",
+        F.count(F.lit(1)).over(month).alias("_n"),
+        (t * F.count(F.lit(1)).over(month) - F.sum(t).over(month)).alias("_above"))
+    hot = compared.where(F.col("_above") >= F.lit(10.0 * excess) * F.col("_n"))
+    # Consecutive days keep the same distance to their rank.
+    rank = F.row_number().over(Window.partitionBy("station_id").orderBy("measurement_date"))
+    runs = hot.withColumn("_run", F.unix_date("measurement_date") - rank)
+    return runs.groupBy("station_id", "country_name", "_run").agg(
+        F.min("measurement_date").alias("start_date"), F.max("measurement_date").alias("end_date"),
+        F.count(F.lit(1)).alias("n_days"), F.max("tmax_c").alias("peak_c"),
+        F.avg(F.col("_above") / (10.0 * F.col("_n"))).alias("mean_excess_c"),
+    ).where(F.col("n_days") >= min_days).select(
+        "station_id", "start_date", "end_date", "country_name", "n_days", "peak_c", "mean_excess_c")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stationlake import domain, schemas
 from stationlake.operators import checks as chk
 from stationlake.operators import loading, profile
-from stationlake.operators.analytics import daily_summary
+from stationlake.operators.analytics import DashboardFilter, daily_summary, dashboard_tiles
 from stationlake.operators.cleaning import clean_measurements, clean_stations, daily_fact
 from stationlake.operators.quarantine import rejected_observations
 from stationlake.plans.lake import CLUSTER_ORDER, Lake
@@ -236,6 +236,11 @@ def daily_refresh_and_rebuild(lake: Lake, csv_lines: DataFrame, station_lines: D
     return rebuild_models(lake, station_lines)
 
 
+def stored_dashboard(lake: Lake, filters: DashboardFilter | None = None) -> DataFrame:
+    """Both dashboard tiles, answered from the deployment's stored summary alone."""
+    return dashboard_tiles(lake.read_table("daily_summary", schemas.SUMMARY), filters)
+
+
 def prepare_lake(lake: Lake, daily_obs: DataFrame) -> Lake:
     """A deployment whose raw zone and measurements table hold ``daily_obs``.
 

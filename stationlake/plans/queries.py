@@ -491,6 +491,14 @@ def daily_refresh_and_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return run.daily_summary
 
 
+def stored_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """After the daily run, average TMAX by country and by continent and year, from the stored summary."""
+    m = Models(spark, root)
+    lake = m.prepared_lake("dashboard")
+    jobs.daily_refresh_and_rebuild(lake, m.inputs.obs_csv_lines(), m.inputs.station_lines())
+    return jobs.stored_dashboard(lake)
+
+
 def refreshed_summary(m: Models, year: int = domain.DEFAULT_REFRESH_YEAR) -> DataFrame:
     """The summary the daily run rebuilds, derived without writing anything.
 
@@ -534,3 +542,14 @@ def station_freshness(spark: SparkSession, root: str) -> DataFrame:
 def snow_season_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per country and July-June snow season: snow-cover and snowfall days, largest depth and fall."""
     return climate.snow_season_summary(Models(spark, root).fact)
+
+
+def station_day_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per station and day with a column per core element, written as a table."""
+    days = climate.station_day_table(Models(spark, root).fact)
+    return Lake.fresh(spark, "station-days").write_table(days, "station_days")
+
+
+def heat_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of three or more days at least 5 degrees C above the station's normal for the month."""
+    return climate.heat_waves(climate.station_day_table(Models(spark, root).fact))

@@ -525,3 +525,20 @@ FROM (SELECT country_name, station_id, measurement_date,
       FROM daily_fact WHERE element IN ('SNOW', 'SNWD')
       GROUP BY country_name, station_id, measurement_date, season_start_year)
 GROUP BY country_name, season_start_year""")
+
+STORED_DASHBOARD = _q(f"""SELECT 'country' AS tile, country_name, continent, CAST(NULL AS BIGINT) AS measurement_year,
+  CAST(SUM(n_obs) AS BIGINT) AS n_obs, {_avg('SUM(sum_tenths)', 'SUM(n_obs)')} AS avg_tmax_c
+FROM refreshed_summary WHERE element = 'TMAX' GROUP BY country_name, continent
+UNION ALL
+SELECT 'continent_year', NULL, continent, measurement_year,
+  CAST(SUM(n_obs) AS BIGINT), {_avg('SUM(sum_tenths)', 'SUM(n_obs)')}
+FROM refreshed_summary WHERE element = 'TMAX' GROUP BY continent, measurement_year""")
+
+_STATION_DAYS = """SELECT station_id, measurement_date, MIN(country_name) AS country_name, MIN(continent) AS continent,
+  MAX(measurement_value) FILTER (WHERE element = 'TMAX') AS tmax_c,
+  MIN(measurement_value) FILTER (WHERE element = 'TMIN') AS tmin_c,
+  MAX(measurement_value) FILTER (WHERE element = 'PRCP') AS prcp_mm,
+  MAX(measurement_value) FILTER (WHERE element = 'SNOW') AS snow_mm,
+  MAX(measurement_value) FILTER (WHERE element = 'SNWD') AS snwd_mm
+FROM daily_fact GROUP BY station_id, measurement_date"""
+STATION_DAY_TABLE = _q(_STATION_DAYS)

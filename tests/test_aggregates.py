@@ -49,3 +49,27 @@ def test_readings_are_not_sorted(spark):
     measurements = fact.selectExpr("station_id", "measurement_date")
     for result in (profile.element_value_profile(fact), climate.station_freshness(measurements)):
         assert "SortAggregate" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_heat_waves_cross_months_and_end_at_a_missing_day(spark):
+    days = [("A", dt.date(2020, 1, d), 0.0) for d in range(1, 30)]
+    days += [("A", dt.date(2020, 1, 30), 20.0), ("A", dt.date(2020, 1, 31), 20.0), ("A", dt.date(2020, 2, 1), 30.0)]
+    days += [("A", dt.date(2020, 2, d), 0.0) for d in range(2, 20)]
+    # Two hot days, a day without a reading and one more hot day are no heat wave.
+    days += [("A", dt.date(2020, 3, d), 0.0) for d in range(5, 25)]
+    days += [("A", dt.date(2020, 3, 1), 15.0), ("A", dt.date(2020, 3, 2), 15.0), ("A", dt.date(2020, 3, 3), None),
+             ("A", dt.date(2020, 3, 4), 15.0)]
+    table = spark.createDataFrame([(*d, "Norway") for d in days],
+                                  "station_id string, measurement_date date, tmax_c double, country_name string")
+    [wave] = climate.heat_waves(table).collect()
+    assert (wave.start_date, wave.end_date, wave.n_days, wave.peak_c) == (
+        dt.date(2020, 1, 30), dt.date(2020, 2, 1), 3, 30.0)
+    expected = (2 * (20 - 40 / 31) + 30 - 30 / 19) / 3
+    assert abs(wave.mean_excess_c - expected) < 1e-9
+
+
+def test_an_excess_equal_to_the_limit_is_hot(spark):
+    days = [("A", dt.date(2020, 5, d), t) for d, t in enumerate([10.0, 10.0, 10.0, 0.0, 0.0, 0.0], start=1)]
+    table = spark.createDataFrame([(*d, "Norway") for d in days],
+                                  "station_id string, measurement_date date, tmax_c double, country_name string")
+    assert [r.n_days for r in climate.heat_waves(table).collect()] == [3]
