@@ -10,6 +10,9 @@ Commands:
 - ``refresh --root R --lake L [--year Y] [--force] [--no-rebuild]``: the daily
   run: land the year, append new rows by key, rebuild fact, summary and checks.
   Exits with status 2 when an error-severity check fails.
+- ``dashboard --lake L --out PATH [--countries ...] [--continents ...]
+  [--start-date D] [--end-date D]``: answer the dashboard tiles from the
+  summary that the last refresh stored.
 """
 
 from __future__ import annotations
@@ -38,11 +41,19 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--year", type=int, default=domain.DEFAULT_REFRESH_YEAR)
     r.add_argument("--force", action="store_true")
     r.add_argument("--no-rebuild", action="store_true")
+    d = sub.add_parser("dashboard", help="answer the dashboard tiles from the stored summary")
+    d.add_argument("--lake", required=True)
+    d.add_argument("--out", required=True)
+    d.add_argument("--countries", nargs="+")
+    d.add_argument("--continents", nargs="+")
+    d.add_argument("--start-date")
+    d.add_argument("--end-date")
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    from stationlake.operators.analytics import DashboardFilter
     from stationlake.plans import jobs, queries
     from stationlake.plans.lake import Lake
     from stationlake.session import build_session
@@ -56,8 +67,12 @@ def main(argv: list[str] | None = None) -> int:
             return 1
         fn(spark, args.root).write.mode("overwrite").parquet(args.out)
         return 0
-    inputs = InputTables(spark, args.root)
     lake = Lake(spark, args.lake)
+    if args.command == "dashboard":
+        chosen = DashboardFilter(args.countries, args.continents, args.start_date, args.end_date)
+        jobs.stored_dashboard(lake, chosen).write.mode("overwrite").parquet(args.out)
+        return 0
+    inputs = InputTables(spark, args.root)
     if args.command == "backfill":
         results = jobs.backfill(lake, inputs.station_lines(), inputs.obs_csv_lines(),
                                 args.years, args.force).collect()

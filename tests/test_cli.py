@@ -1,6 +1,7 @@
 """The command line runs a named query and writes its result."""
 
 from stationlake.cli import main
+from stationlake.plans import jobs
 from stationlake.plans.lake import Lake
 
 
@@ -15,3 +16,16 @@ def test_refresh_command_without_rebuild(spark, data_dir):
     lake = Lake.fresh(spark, "test-cli-refresh")
     assert main(["refresh", "--root", f"{data_dir}/sf0.001", "--lake", lake.root, "--no-rebuild"]) == 0
     assert lake.year_landed(2025)
+
+
+def test_dashboard_command_answers_from_the_stored_summary(spark, data_dir):
+    lake = Lake.fresh(spark, "test-cli-dashboard")
+    root = f"{data_dir}/sf0.001"
+    assert main(["refresh", "--root", root, "--lake", lake.root]) in (0, 2)
+    out = lake.path("out")
+    assert main(["dashboard", "--lake", lake.root, "--out", out, "--start-date", "2025-02-01"]) == 0
+    tiles = spark.read.parquet(out)
+    assert {r.measurement_year for r in tiles.where("tile = 'continent_year'").collect()} == {2025}
+    assert tiles.where("tile = 'country'").count() > 0
+    files = jobs.stored_dashboard(lake).inputFiles()
+    assert files and all("/tables/daily_summary/" in f for f in files)
