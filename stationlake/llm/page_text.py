@@ -2,21 +2,24 @@
 
 Pages of one host come from one template. Its tokens, tags with their place in
 the page and fixed texts, occur equally often on each page that has them:
-tokens with the same occurrence vector form an equivalence class. A class is
-valid if its tokens keep their order on every page; valid classes nest into the
-template. What the template leaves open are slots, and the slots outside menus,
-notices, adverts and the like hold the page's text. A page's own article is
-never taken for template, even when several pages carry the same one.
+tokens with the same occurrence vector form an equivalence class. Tokens of a
+class that keep their order on every page are valid; valid classes nest into
+the template. What the template leaves open are slots, inside the article too,
+and the slots outside menus, notices, adverts and the like hold the page's text.
+A page's own article is never taken for template, even when several pages carry
+the same one.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,42 +112,85 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def in_order(tokens: list, places: dict) -> tuple[list, list]:
+    """The tokens of a class that keep one order on every page, and those that move between them."""
+    at = np.array([[found[0] for _, found in sorted(places[t].items())] for t in tokens])
+    before = np.ones((len(tokens), len(tokens)), bool)
+    for page in at.T:
+        before &= page[:, None] <= page
+    clash = ~(before | before.T)
+    kept = np.ones(len(tokens), bool)
+    while (n := clash[:, kept].sum(1) * kept).any():
+        kept[n.argmax()] = False
+    order = sorted(np.flatnonzero(kept), key=lambda i: tuple(at[i]))
+    return [tokens[i] for i in order], [tokens[i] for i in np.flatnonzero(~kept)]
+
+
+def nested(tokens: list, places: dict) -> set:
+    """The tokens whose equivalence classes nest into one template.
+
+    The class on most pages is the outer one. The others must stand in the same
+    of its slots on every page, and nest there in turn; tokens that change slots
+    are no part of the template.
+    """
+    template: set = set()
+    waiting = [tokens]
+    while waiting:
+        classes = defaultdict(list)
+        for token in waiting.pop():
+            classes[frozenset((page, len(found)) for page, found in places[token].items())].append(token)
+        once = [v for v in classes if all(n == 1 for _, n in v)]
+        if not once:
+            # What repeats within a page has no slots that others could stand in.
+            template.update(t for members in classes.values() for t in members)
+            continue
+        outer = max(once, key=lambda v: (len(v), len(classes[v]), min(classes[v])))
+        chain, moving = in_order(classes.pop(outer), places)
+        template.update(chain)
+        marks = {page: [places[t][page][0] for t in chain] for page, _ in outer}
+        slots = defaultdict(list)
+        for token in [*moving, *(t for members in classes.values() for t in members)]:
+            found = {frozenset(bisect_right(marks[page], place) for place in at)
+                     for page, at in places[token].items() if page in marks}
+            if len(found) <= 1:
+                slots[next(iter(found), None)].append(token)
+        waiting.extend(slots.values())
+    return template
+
+
 def template_texts(pages: list[list[Block]]) -> set[tuple[str, str]]:
     """Fixed texts of the template that some pages of a host share, as ``(path, text)``.
 
-    Pages with the same text throughout count once, since they say nothing
-    about the template.
+    Pages with the same text outside menus and notices count once, since they
+    say nothing about the template. Inside an article a text is fixed only if
+    its kind of element holds nothing but fixed texts: a sentence that returns
+    among an article's paragraphs is the article's own.
     """
-    distinct = list({tuple((b.path, b.text) for b in page): page for page in pages}.values())
-    vectors: dict[tuple[str, str], Counter] = defaultdict(Counter)
-    places: dict[tuple[str, str], dict[int, int]] = defaultdict(dict)
+    distinct = list({tuple((b.path, b.text) for b in page if not b.aside): page for page in pages}.values())
+    places: dict[tuple[str, str], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
     for number, page in enumerate(distinct):
         for place, block in enumerate(page):
             for token in ((block.path, ""), (block.path, block.text)):
-                vectors[token][number] += 1
-                places[token].setdefault(number, place)
-    classes: dict[frozenset, list[tuple[str, str]]] = defaultdict(list)
-    for token, vector in vectors.items():
-        if len(vector) >= max(MIN_SUPPORT, len(distinct) // 2):
-            classes[frozenset(vector.items())].append(token)
-    template: set[tuple[str, str]] = set()
-    for vector, tokens in classes.items():
-        orders = {tuple(sorted(tokens, key=lambda t: (places[t][number], t))) for number, _ in vector}
-        if len(orders) == 1:
-            template.update(t for t in tokens if t[1])
-    return template
+                places[token][number].append(place)
+    support = max(MIN_SUPPORT, len(distinct) // 2)
+    template = {t for t in nested([t for t in places if len(places[t]) >= support], places) if t[1]}
+    own = {b.path for page in distinct for b in page if b.main and (b.path, b.text) not in template}
+    return {t for t in template if t[0] not in own}
 
 
 def main_texts(pages: list[str]) -> list[str]:
-    """The main text of each page of a host: its blocks in order, one per line."""
+    """The main text of each page of a host: its blocks in order, one per line.
+
+    The text is what the template leaves open. Names of tags and classes tell
+    which of these slots belong to the article, where a page has one.
+    """
     parsed = [blocks(page) for page in pages]
     template = template_texts(parsed)
     out = []
     for page in parsed:
         slots = [b for b in page if not b.aside]
-        article = [b for b in slots if b.main]
-        if not article:
-            article = [b for b in slots if (b.path, b.text) not in template] or slots
+        article = [b for b in slots if b.main] or slots
+        article = [b for b in article if (b.path, b.text) not in template] or article
         out.append("\n".join(b.text for b in article))
     return out
 

@@ -58,6 +58,18 @@ def test_main_text_of_pages():
     assert main_texts([pages[0]] * 6) == ["Our daily news\nStory 0\nGoes on 0"] * 6
 
 
+def test_site_texts_inside_an_article_are_template():
+    # Made up for the test: an advert that moves between paragraphs, and a box for readers at the end.
+    advert = "<div class='qx7'>Buy two, get one</div>"
+    body = ["<p>Story {n}</p>", "<p>Goes on {n}</p>", "<p>Ends {n}</p>"]
+    pages = []
+    for n in range(8):
+        parts = [*body[:n % 3 + 1], advert, *body[n % 3 + 1:]]
+        pages.append(PAGE.format(n=n, body=f"<article><h1>T{n}</h1>{''.join(parts).format(n=n)}"
+                                           "<div class='zz'><p>Tell your friends</p><p>Print</p></div></article>"))
+    assert main_texts(pages) == [f"T{n}\nStory {n}\nGoes on {n}\nEnds {n}" for n in range(8)]
+
+
 def test_pages_table(spark):
     body = "<article><p>Text {n}</p></article>"
     rows = [(n, f"http://a.example/{n % 70}", PAGE.format(n=n, body=body.format(n=n)), "x") for n in range(150)]
