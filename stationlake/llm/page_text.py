@@ -25,8 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-# Pages that are compared with each other. Larger hosts form several groups.
+from stationlake.operators.joins import dimension_join
+
+# Pages that are compared with each other, about. Larger hosts form several groups of even size.
 GROUP_PAGES = 64
+# Pages held at a time. Only rows that repeat a page make a group larger.
+HELD_PAGES = 4 * GROUP_PAGES
 # Pages that must agree before a text counts as part of the template.
 MIN_SUPPORT = 4
 
@@ -178,14 +182,16 @@ def template_texts(pages: list[list[Block]]) -> set[tuple[str, str]]:
     return {t for t in template if t[0] not in own}
 
 
-def main_texts(pages: list[str]) -> list[str]:
+def main_texts(pages: list[str], template: set[tuple[str, str]] | None = None) -> list[str]:
     """The main text of each page of a host: its blocks in order, one per line.
 
     The text is what the template leaves open. Names of tags and classes tell
-    which of these slots belong to the article, where a page has one.
+    which of these slots belong to the article, where a page has one. ``template``
+    holds what earlier pages of the group have shown, and gains what these show.
     """
     parsed = [blocks(page) for page in pages]
-    template = template_texts(parsed)
+    template = set() if template is None else template
+    template |= template_texts(parsed)
     out = []
     for page in parsed:
         slots = [b for b in page if not b.aside]
@@ -199,37 +205,46 @@ def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str
                   html_column: str = "html") -> DataFrame:
     """``page_id, url, text`` of every row.
 
-    Pages are spread over tasks by ranges of host and a hash of the page, so
-    that a large host is shared by many tasks; each compares up to
-    ``GROUP_PAGES`` neighbours of one host. NULL or empty pages have an empty
-    text, pages without a URL form a host of their own, repeated rows give a
-    row each, and other columns are ignored.
+    The pages of each host are counted first and dealt evenly into groups of
+    about ``GROUP_PAGES``, so that many tasks share a large host and no group
+    is too small to show the template. NULL or empty pages have an empty text,
+    pages without a URL form a host of their own, repeated rows give a row
+    each, and other columns are ignored.
     """
     rows = pages.select(pages[id_column].alias("page_id"), pages[url_column].cast("string").alias("url"),
                         pages[html_column].cast("string").alias("html"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
-    keyed = rows.select("*", host.alias("host"), F.xxhash64("page_id", "url").alias("spread"))
+    hosted = rows.select("*", host.alias("host"))
+    large = (hosted.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
+             .where("groups > 1"))
+    keyed = dimension_join(hosted, large, "host", "left").select(
+        "page_id", "url", "html", "host",
+        F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1))).alias("group"))
     id_type = rows.schema["page_id"].dataType
     schema = pa.schema([("page_id", to_arrow_type(id_type)), ("url", pa.string()), ("text", pa.string())])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
+        template: set[tuple[str, str]] = set()
 
         def finished() -> pa.RecordBatch:
-            ids, urls, texts = zip(*((i, u, h or "") for i, u, h, _ in held))
+            ids, urls, texts = zip(*((i, u, h or "") for i, u, h, *_ in held))
             held.clear()
             return pa.RecordBatch.from_arrays(
                 [pa.array(ids, schema.field("page_id").type), pa.array(urls, pa.string()),
-                 pa.array(main_texts(list(texts)), pa.string())], schema=schema)
+                 pa.array(main_texts(list(texts), template), pa.string())], schema=schema)
 
         for batch in batches:
-            for row in zip(*(batch.column(c) for c in ("page_id", "url", "html", "host"))):
+            for row in zip(*(batch.column(c) for c in ("page_id", "url", "html", "host", "group"))):
                 row = tuple(v.as_py() for v in row)
-                if held and (row[3] != held[-1][3] or len(held) == GROUP_PAGES):
+                if held and (row[3:] != held[-1][3:] or len(held) == HELD_PAGES):
+                    same = row[3:] == held[-1][3:]
                     yield finished()
+                    if not same:
+                        template.clear()
                 held.append(row)
         if held:
             yield finished()
 
-    return (keyed.repartitionByRange("host", "spread").sortWithinPartitions("host", "spread")
+    return (keyed.repartition("host", "group").sortWithinPartitions("host", "group")
             .mapInArrow(extract, f"page_id {id_type.simpleString()}, url string, text string"))

@@ -80,6 +80,14 @@ def test_pages_table(spark):
     assert extract_pages(docs.where("false")).count() == 0
 
 
+def test_every_page_of_a_large_host_loses_the_template(spark):
+    # Two pages more than fill whole groups.
+    body = "<div><span>Our daily news</span></div><div><p>Story {n}</p></div>"
+    rows = [(n, f"http://a.example/{n}", PAGE.format(n=n, body=body.format(n=n))) for n in range(130)]
+    docs = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in extract_pages(docs).collect()} == {n: f"Story {n}" for n in range(130)}
+
+
 def test_licenses_are_found_and_inherited(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "plain words"), ("a/b/c/y.txt", None),
