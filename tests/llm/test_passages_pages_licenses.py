@@ -41,6 +41,21 @@ def test_later_documents_lose_shared_passages(spark):
     assert remove_shared_passages(docs.where("false")).count() == 0
 
 
+def test_every_passage_of_fifty_words_is_found(spark):
+    rng = random.Random(3)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+
+    # No punctuation and no line breaks.
+    passages = [prose(50) for _ in range(60)]
+    rows = [(i + 100 * copy, f"{prose(90)} {p} {prose(70)}") for i, p in enumerate(passages) for copy in (0, 1)]
+    got = {r.doc_id: r for r in remove_shared_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    for i, passage in enumerate(passages):
+        assert got[i].removed_chars == 0 and got[100 + i].removed_chars >= 24 * 6
+        assert len(got[100 + i].text) >= len(rows[2 * i + 1][1]) - len(passage) - 1
+
+
 # Made up for the test: pages of one site with a menu, notices and reader comments.
 PAGE = ("<!DOCTYPE html><html><head><title>Site</title><script>var t='</p>';</script></head><body><nav><ul><li>"
         "<a href='/{n}'>Menu {n}</a></ul></nav><div class='cookie-notice'>We use cookies {n}</div>{body}"
