@@ -23,7 +23,8 @@ from stationlake.llm.tokenizing import load_tokenizer, spaceless_encoder
 from stationlake.session import new_work_dir
 
 SHARD_TOKENS = 4_000_000
-# The seed's rarest terms form its query; neighbours come in steps of this many.
+# The seed's rarest terms form its query, the others a second one once these find
+# nothing more. Neighbours come in steps of this many.
 QUERY_TERMS = 64
 NEIGHBOURS = 32
 K1, B = 1.2, 0.75
@@ -45,17 +46,22 @@ class ShardIndex:
         self.idf, self.unused = idf, np.ones(n, bool)
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents that share a query term with ``seed``, most similar first."""
+        """Up to ``NEIGHBOURS`` unused documents that share a term with ``seed``, most similar first."""
         terms = self.terms[self.term_starts[seed]:self.term_starts[seed + 1]]
+        queries = [terms]
         if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        first = self.postings[terms]
-        at = ranges(first, self.postings[terms + 1] - first)
-        scores = np.bincount(self.docs[at], self.weights[at], len(self.unused)) * self.unused
-        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS \
-            else np.arange(len(scores))
-        best = best[scores[best] > 0]
-        return best[np.lexsort((best, -scores[best]))]
+            queries = np.split(terms[np.argpartition(-self.idf[terms], QUERY_TERMS)], [QUERY_TERMS])
+        best = np.array([], np.int64)
+        for query in queries:
+            first = self.postings[query]
+            at = ranges(first, self.postings[query + 1] - first)
+            scores = np.bincount(self.docs[at], self.weights[at], len(self.unused)) * self.unused
+            best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS \
+                else np.arange(len(scores))
+            best = best[scores[best] > 0]
+            if len(best):
+                return best[np.lexsort((best, -scores[best]))]
+        return best
 
 
 def window_order(index: ShardIndex, lengths: np.ndarray, window: int) -> np.ndarray:
@@ -81,10 +87,11 @@ def window_order(index: ShardIndex, lengths: np.ndarray, window: int) -> np.ndar
             seed = upcoming
             place(seed)
         end = -(-filled // window) * window
-        for doc in index.neighbours(seed) if filled < end else ():
-            place(int(doc))
-            if filled >= end:
-                break
+        while filled < end and len(found := index.neighbours(seed)):
+            for doc in found:
+                place(int(doc))
+                if filled >= end:
+                    break
         seed = order[-1] if filled > end else -1
     return np.array(order, np.int64)
 

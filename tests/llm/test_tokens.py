@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stationlake.llm.packing import pack_documents, sequence_ends
+from stationlake.llm.packing import ShardIndex, pack_documents, sequence_ends, window_order
 from stationlake.llm.token_counts import count_tokens
 from stationlake.llm.token_files import EliasFano, read_token_files, write_token_files
 from stationlake.session import new_work_dir
@@ -91,6 +91,21 @@ def test_a_window_holds_related_documents(spark, vocabulary):
     assert sum(len(themes) > 1 for themes in mixed.values()) <= 2
 
 
+def test_a_window_of_many_short_texts_holds_one_theme():
+    lengths = np.full(100, 4)
+    ids = np.repeat(np.arange(100) % 2, 4)
+    index = ShardIndex(ids, np.arange(0, 401, 4), np.ones(2), 4.0)
+    assert set(window_order(index, lengths, 200)[:50] % 2) == {0}
+
+
+def test_neighbours_may_share_only_a_common_term():
+    ids, idf = np.array([*range(70), 69, 80, 90]), np.ones(100)
+    idf[69] = 0.5
+    index = ShardIndex(ids, np.array([0, 70, 72, 73]), idf, 24.0)
+    index.unused[0] = False
+    assert index.neighbours(0).tolist() == [1]
+
+
 def test_sequence_ends_cut_the_rest_at_powers_of_two():
     assert list(sequence_ends(4096 * 2 + 3000, 4096)[:3]) == [4096, 8192, 8192 + 2048]
     assert sequence_ends(0, 4096).size == 0 and sequence_ends(5, 8).tolist() == [4, 5]
