@@ -121,6 +121,13 @@ def daily_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def merged_summary(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The summary of two sets of fact rows, from the summary of each."""
+    return stored.unionByName(added).groupBy(*schemas.SUMMARY_KEY).agg(
+        F.sum("n_obs").alias("n_obs"), F.sum("sum_tenths").alias("sum_tenths"),
+        F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
+
+
 def filtered_summary(summary: DataFrame, filters: DashboardFilter | None = None) -> DataFrame:
     """Summary rows that satisfy every given dashboard filter."""
     return (filters or NO_FILTER).apply(summary)

@@ -61,11 +61,13 @@ def valid_coordinates(latitude: Column, longitude: Column) -> Column:
     return latitude.between(lat_lo, lat_hi) & longitude.between(lon_lo, lon_hi)
 
 
-def clean_stations(stations: DataFrame, codes: Sequence[str] = domain.COUNTRY_CODES) -> DataFrame:
+def clean_stations(stations: DataFrame, codes: Sequence[str] = domain.COUNTRY_CODES,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Stations with valid coordinates, a non-blank name and a loaded country.
 
     Adds country name and continent. Elevation is left as it is (-999.9
-    stays) and stations listed twice stay twice.
+    stays) and stations listed twice stay twice. The columns named in ``keep``
+    follow unchanged.
     """
     kept = stations.where(
         valid_coordinates(F.col("latitude"), F.col("longitude"))
@@ -77,7 +79,7 @@ def clean_stations(stations: DataFrame, codes: Sequence[str] = domain.COUNTRY_CO
         "station_id", "country_code",
         country_name_of(code).alias("country_name"),
         continent_of(code).alias("continent"),
-        "latitude", "longitude", "elevation_m", "station_name",
+        "latitude", "longitude", "elevation_m", "station_name", *keep,
     )
 
 

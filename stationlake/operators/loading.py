@@ -114,6 +114,19 @@ def new_rows_by_date(incoming: DataFrame, target_rows: DataFrame) -> DataFrame:
     return incoming.join(F.broadcast(dates), "measurement_date", "left_anti").select(*incoming.columns)
 
 
+def replaced_by_key(incoming: DataFrame, target_rows: DataFrame) -> DataFrame:
+    """The target rows with those of every incoming key replaced by the incoming ones.
+
+    A key is (station_id, measurement_date, element), NULL being equal to NULL.
+    Repeats stay on both sides.
+    """
+    # A key sent many times is reduced to one row before the shuffle.
+    keys = incoming.select(*(F.col(c).alias(f"_{c}") for c in MEASUREMENT_KEY)).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MEASUREMENT_KEY]
+    kept = target_rows.join(keys, same, "left_anti")
+    return kept.select(*incoming.columns).unionByName(incoming)
+
+
 def corrected_readings(incoming: DataFrame, target_rows: DataFrame) -> DataFrame:
     """Keys loaded and re-sent whose sets of non-NULL values differ.
 

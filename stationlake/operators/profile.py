@@ -47,11 +47,20 @@ def quality_report(raw: DataFrame, n_top: int = TOP_ELEMENTS) -> DataFrame:
     means a non-blank quality flag. Percentages are rounded to 2 decimals,
     halves to even. Empty input gives no rows.
     """
-    per_element = raw.groupBy(_year(), "element").agg(
+    return report_of_counts(element_counts(raw), n_top)
+
+
+def element_counts(raw: DataFrame) -> DataFrame:
+    """Rows, missing and flagged values per year and element: all that the quality report needs."""
+    return raw.groupBy(_year(), "element").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("data_value").isNull()).alias("missing"),
         F.count_if(~is_blank(F.col("q_flag"))).alias("flagged"),
     )
+
+
+def report_of_counts(per_element: DataFrame, n_top: int = TOP_ELEMENTS) -> DataFrame:
+    """The quality report from its ``element_counts``."""
     # Rank elements within each year first, so at most n_top entries per
     # year are ever collected, however many distinct element values occur.
     rank = F.row_number().over(

@@ -7,26 +7,32 @@ return is fixed even though the table it was computed from has changed.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from stationlake import domain, schemas
 from stationlake.operators import checks as chk
 from stationlake.operators import loading, profile
-from stationlake.operators.analytics import DashboardFilter, daily_summary, dashboard_tiles
+from stationlake.operators.analytics import DashboardFilter, daily_summary, dashboard_tiles, merged_summary
 from stationlake.operators.cleaning import clean_measurements, clean_stations, daily_fact
+from stationlake.operators.history import next_history
 from stationlake.operators.quarantine import rejected_observations
-from stationlake.plans.lake import CLUSTER_ORDER, Lake
-from stationlake.sources.csv_lines import parse_csv_lines
+from stationlake.plans.lake import CLUSTER_ORDER, Lake, child_names, path_exists
+from stationlake.sources.csv_lines import parse_csv_lines, read_file_lines
 from stationlake.sources.station_file import parse_station_lines, station_line_rejects
 
 LANDED, SKIPPED, FAILED, NOT_RUN = "landed", "skipped", "failed", "not_run"
 BAD_VALUE = "CAST_INVALID_INPUT"
+SUMMARY_ORDER = ("country_code", "element", "measurement_date")
 
 
 def year_file_pattern(year: int) -> str:
@@ -68,20 +74,22 @@ def land_observation_year(lake: Lake, csv_lines: DataFrame, year: int,
                           force: bool = False) -> LandResult:
     """Land one year's CSV files as an unfiltered typed raw copy.
 
-    Skips a year already landed unless ``force``. A year with neither a
-    landed copy nor a file fails; so does a non-integer value, in which case
-    nothing is replaced and ``error`` says why. Any other error, such as a full
+    Skips a year already landed unless ``force``. A year that is not skipped fails
+    without a file, and on a non-integer value; a landed copy then stays and
+    ``error`` says why. Any other error, such as a full
     disk, is raised. With ``force``, files without data lines leave the year
     landed and empty. Writes the year's quality report beside the data.
     """
-    landed = lake.year_landed(year)
-    if landed and not force:
+    if lake.year_landed(year) and not force:
         return LandResult(year, SKIPPED, lake.raw_year(year).count())
     lines = files_of_year(csv_lines, year)
     if not has_rows(lines):
-        if landed:
-            return LandResult(year, SKIPPED, lake.raw_year(year).count())
         return LandResult(year, FAILED, None, "no file has arrived")
+    return _land_lines(lake, lines, year)
+
+
+def _land_lines(lake: Lake, lines: DataFrame, year: int) -> LandResult:
+    """Parse a year's lines and replace its landed copy, unless a value is bad."""
     parsed = parse_csv_lines(lines)
     try:
         if has_rows(parsed):
@@ -100,6 +108,26 @@ def land_observation_year(lake: Lake, csv_lines: DataFrame, year: int,
     return LandResult(year, LANDED, int(rows or 0))
 
 
+def land_csv_folder(lake: Lake, folder: str, force: bool = False) -> list[LandResult]:
+    """Land every year of a folder of published files, ``{year}.csv`` or ``{year}_NN.csv``, in ascending order.
+
+    Skips landed years unless ``force``. The first year that fails raises
+    ``LandingError``; nothing of it is landed, and the years before it stay.
+    """
+    files: dict[int, list[str]] = {}
+    for name in child_names(lake.spark, folder):
+        if re.match(r"[0-9]{4}(_[0-9]+)?\.csv$", name):
+            files.setdefault(int(name[:4]), []).append(f"{folder.rstrip('/')}/{name}")
+    results = []
+    for year in sorted(files):
+        if lake.year_landed(year) and not force:
+            results.append(LandResult(year, SKIPPED, lake.raw_year(year).count()))
+            continue
+        lines = reduce(DataFrame.unionByName, (read_file_lines(lake.spark, path) for path in files[year]))
+        results.append(require_landed(_land_lines(lake, lines, year)))
+    return results
+
+
 def land_stations(lake: Lake, station_lines: DataFrame, force: bool = False) -> DataFrame:
     """Parse and land the station snapshot unless one exists; returns it.
 
@@ -180,6 +208,22 @@ def refresh_year(lake: Lake, csv_lines: DataFrame, year: int = domain.DEFAULT_RE
     return append_new_rows(lake, lake.raw_year(year), year, "key")
 
 
+def apply_reissued_year(lake: Lake, raw_incoming: DataFrame, year: int,
+                        codes: Sequence[str] = domain.COUNTRY_CODES) -> DataFrame:
+    """Replace the loaded readings that a re-issued year sends again, and add its new ones.
+
+    Every (station, date, element) among the incoming rows keeps only its
+    incoming rows, so corrected, emptied and withdrawn repeats arrive. Other
+    readings stay, and only the year's partition is rewritten. Returns the
+    year's rows after the change.
+    """
+    incoming = loading.incoming_for_year(raw_incoming, year, codes)
+    if has_rows(incoming):
+        target = loading.target_year(lake.measurements(), year)
+        lake.replace_measurement_partitions(lake.stage(loading.replaced_by_key(incoming, target), f"reissue-{year}"))
+    return loading.target_year(lake.measurements(), year).select(*schemas.MEASUREMENT_COLUMNS)
+
+
 # -- models ----------------------------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -206,8 +250,7 @@ def rebuild_models(lake: Lake, station_lines: DataFrame) -> Rebuild:
     fact = lake.write_table(daily_fact(clean, stations), "daily_fact", partitioned=True,
                             order=CLUSTER_ORDER)
     fact.createOrReplaceTempView("daily_fact")
-    summary = lake.write_table(daily_summary(fact), "daily_summary", partitioned=True,
-                               order=("country_code", "element", "measurement_date"))
+    summary = store_summary(lake, fact)
     summary.createOrReplaceTempView("daily_summary")
     results = record_checks(lake, {"clean_measurements": clean, "clean_stations": stations,
                                    "daily_fact": fact})
@@ -236,6 +279,59 @@ def daily_refresh_and_rebuild(lake: Lake, csv_lines: DataFrame, station_lines: D
     return rebuild_models(lake, station_lines)
 
 
+def store_summary(lake: Lake, fact: DataFrame) -> DataFrame:
+    """Write the summary of all fact rows as the stored summary."""
+    return lake.write_table(daily_summary(fact), "daily_summary", partitioned=True, order=SUMMARY_ORDER)
+
+
+def append_and_summarize(lake: Lake, raw_incoming: DataFrame, station_lines: DataFrame, year: int) -> DataFrame:
+    """Append a year's new rows, and add them to the stored summary without reading older readings.
+
+    The appended rows are cleaned and joined with their stations as in the
+    fact, summarized, and merged with the summary's partition of that year. The
+    others stay untouched, and so does the whole summary if nothing reaches the
+    fact. Should the run break off between both steps, ``store_summary`` brings
+    the summary up to date. Returns the appended rows.
+    """
+    appended = append_new_rows(lake, raw_incoming, year)
+    stations = clean_stations(parse_station_lines(station_lines))
+    added = lake.stage(daily_summary(daily_fact(clean_measurements(appended), stations)), f"summary-{year}")
+    if has_rows(added):
+        stored = lake.read_table("daily_summary", schemas.SUMMARY).where(F.col("measurement_year") == year)
+        lake.replace_partitions(lake.stage(merged_summary(stored, added), f"merged-{year}"), "daily_summary",
+                                SUMMARY_ORDER)
+    return appended
+
+
+def take_station_snapshot(lake: Lake, snapshot: DataFrame, day: dt.date) -> DataFrame:
+    """Take a station snapshot of a day into the stored history, and return the history.
+
+    Snapshots come in date order, each station once. One that was taken before
+    changes nothing; an older one that was not raises an error.
+    """
+    schema = StructType([*snapshot.schema, StructField("valid_from", DateType()), StructField("valid_to", DateType())])
+    taken = lake.path("tables", "station_snapshots")
+    days = set()
+    if path_exists(lake.spark, taken):
+        days = {r.day for r in lake.spark.read.schema("day date").parquet(taken).collect()}
+    if day not in days:
+        if days and day < max(days):
+            raise ValueError(f"a snapshot of {day} comes after one of {max(days)}")
+        history = lake.read_table("station_history", schema) if days else lake.spark.createDataFrame([], schema)
+        lake.write_table(lake.stage(next_history(history, snapshot, day), "station-history"), "station_history")
+        lake.spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(taken)
+    return lake.read_table("station_history", schema)
+
+
+def station_history(lake: Lake, station_ids: Sequence[str | None]) -> DataFrame:
+    """All loaded readings of the given stations, from the copy stored for lookups by station.
+
+    IDs match exactly; an unknown or NULL one has no readings.
+    """
+    wanted = sorted({s for s in station_ids if s is not None})
+    return lake.measurements_by_station().where(F.col("station_id").isin(wanted) if wanted else F.lit(False))
+
+
 def stored_dashboard(lake: Lake, filters: DashboardFilter | None = None) -> DataFrame:
     """Both dashboard tiles, answered from the deployment's stored summary alone."""
     return dashboard_tiles(lake.read_table("daily_summary", schemas.SUMMARY), filters)
@@ -256,8 +352,8 @@ def prepare_lake(lake: Lake, daily_obs: DataFrame) -> Lake:
 
 
 __all__ = [
-    "LandResult", "LandingError", "Rebuild", "append_new_rows", "backfill", "daily_refresh_and_rebuild",
-    "files_of_year", "full_load", "land_observation_year", "land_stations", "prepare_lake",
+    "LandResult", "LandingError", "Rebuild", "append_and_summarize", "append_new_rows", "apply_reissued_year",
+    "backfill", "daily_refresh_and_rebuild", "files_of_year", "full_load", "land_csv_folder", "land_observation_year", "land_stations", "prepare_lake",
     "quarantine_observations", "rebuild_models", "record_checks", "refresh_year", "require_landed",
-    "seed_raw_zone", "year_file_pattern",
+    "seed_raw_zone", "station_history", "store_summary", "take_station_snapshot", "year_file_pattern",
 ]

@@ -212,6 +212,31 @@ class Lake:
         """Append rows in the table's partitioned, clustered layout."""
         self._measurement_writer(rows).mode("append").parquet(self.measurements_path)
 
+    def replace_measurement_partitions(self, rows: DataFrame) -> None:
+        """Replace the years (or days) that ``rows`` hold; other partitions' files stay untouched.
+
+        ``rows`` must not be read from the table itself; see ``stage``.
+        """
+        (self._measurement_writer(rows).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.measurements_path))
+
+    # -- lookups by station --------------------------------------------------------
+    def write_measurements_by_station(self) -> None:
+        """Store a copy of the measurements table in which each file holds few stations.
+
+        Rows are dealt by ranges of station and date, so that a station with very
+        many readings fills files of its own. Sorted row groups are skipped by their
+        least and greatest station, and by a Bloom filter where an ID lies between.
+        """
+        rows = self.measurements().select(*schemas.MEASUREMENT_COLUMNS)
+        order = ("station_id", "measurement_date", "element")
+        (rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
+         .option("parquet.bloom.filter.enabled#station_id", "true")
+         .option("parquet.block.size", 32 << 20).parquet(self.table_path("measurements_by_station")))
+
+    def measurements_by_station(self) -> DataFrame:
+        return self.read_table("measurements_by_station", schemas.MEASUREMENTS)
+
     # -- model tables --------------------------------------------------------------
     def write_table(self, df: DataFrame, name: str, partitioned: bool = False,
                     order: Sequence[str] = ()) -> DataFrame:
@@ -223,6 +248,11 @@ class Lake:
             df.write.mode("overwrite").parquet(path)
         return self.read_table(name, df.schema)
 
+    def replace_partitions(self, rows: DataFrame, name: str, order: Sequence[str]) -> None:
+        """Replace the years of a model table that ``rows`` hold; the rest stays as it is."""
+        (clustered_write(rows, PARTITION_COLUMN, order).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self.table_path(name)))
+
     def read_table(self, name: str, schema) -> DataFrame:
         df = self.spark.read.schema(schema).parquet(self.table_path(name))
         return df.select(*[f.name for f in schema.fields])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stationlake import domain, schemas
 from stationlake.operators import analytics as an
 from stationlake.operators import checks as chk
-from stationlake.operators import climate, inventory, loading, profile, quarantine
+from stationlake.operators import anomalies, climate, inventory, loading, profile, quarantine
 from stationlake.operators.cleaning import clean_measurements as _clean
 from stationlake.operators.cleaning import clean_stations as _clean_stations
 from stationlake.operators.cleaning import daily_fact as _fact
@@ -553,3 +553,62 @@ def station_day_table(spark: SparkSession, root: str) -> DataFrame:
 def heat_waves(spark: SparkSession, root: str) -> DataFrame:
     """Runs of three or more days at least 5 degrees C above the station's normal for the month."""
     return climate.heat_waves(climate.station_day_table(Models(spark, root).fact))
+
+
+# -- departures from normal --------------------------------------------------------------
+
+def _station_days(m: Models) -> DataFrame:
+    """The station-day table, stored, since the analyses below read it several times."""
+    return Lake.fresh(m.spark, "station-days").stage(climate.station_day_table(m.fact), "station-days")
+
+
+def station_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Readings more than three standard deviations from the station's own mean of the month."""
+    return anomalies.station_anomalies(Models(spark, root).clean)
+
+
+def gridded_temperature_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Global temperature anomaly per month, averaged by grid cell and weighted by area."""
+    m = Models(spark, root)
+    return anomalies.gridded_temperature_anomaly(climate.station_day_table(m.fact), m.clean_stations)
+
+
+def gap_filled_tmax(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken daily TMAX per station, missing days estimated from its normal and its neighbours."""
+    m = Models(spark, root)
+    return anomalies.gap_filled_tmax(_station_days(m), m.clean_stations)
+
+
+def station_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, the month in which its temperature jumps most against its neighbours."""
+    m = Models(spark, root)
+    return anomalies.station_breaks(_station_days(m), m.clean_stations)
+
+
+# -- corrections and stored lookups ---------------------------------------------------------
+
+def apply_reissued_year(spark: SparkSession, root: str) -> DataFrame:
+    """Replace and add 2024's readings by its re-issued files; the year's loaded rows."""
+    m = Models(spark, root)
+    lake = Lake.fresh(spark, "reissue")
+    jobs.full_load(lake, m.raw)
+    return jobs.apply_reissued_year(lake, m.csv_rows, INCREMENTAL_YEAR)
+
+
+def summary_after_append(spark: SparkSession, root: str) -> DataFrame:
+    """The stored summary, brought up to date by the new rows of 2024 and 2025 alone."""
+    m = Models(spark, root)
+    lake = Lake.fresh(spark, "summary-append")
+    jobs.full_load(lake, m.raw)
+    jobs.store_summary(lake, m.fact)
+    for year in (INCREMENTAL_YEAR, domain.DEFAULT_REFRESH_YEAR):
+        jobs.append_and_summarize(lake, m.csv_rows, m.inputs.station_lines(), year)
+    return lake.read_table("daily_summary", schemas.SUMMARY)
+
+
+def station_history(spark: SparkSession, root: str) -> DataFrame:
+    """All loaded readings of the busiest automatic station, from a copy stored by station."""
+    lake = Lake.fresh(spark, "history")
+    jobs.full_load(lake, Models(spark, root).raw)
+    lake.write_measurements_by_station()
+    return jobs.station_history(lake, ["USZ00000001"])

@@ -542,3 +542,88 @@ _STATION_DAYS = """SELECT station_id, measurement_date, MIN(country_name) AS cou
   MAX(measurement_value) FILTER (WHERE element = 'SNWD') AS snwd_mm
 FROM daily_fact GROUP BY station_id, measurement_date"""
 STATION_DAY_TABLE = _q(_STATION_DAYS)
+
+APPLY_REISSUED_YEAR = _q("""SELECT t.* FROM target_2024 t
+WHERE NOT EXISTS (SELECT 1 FROM incoming_2024 i WHERE i.station_id IS NOT DISTINCT FROM t.station_id
+  AND i.measurement_date IS NOT DISTINCT FROM t.measurement_date AND i.element IS NOT DISTINCT FROM t.element)
+UNION ALL SELECT * FROM incoming_2024""")
+
+STATION_HISTORY = _q("SELECT * FROM measurements WHERE station_id = 'USZ00000001'")
+
+STATION_ANOMALIES = _q(f"""SELECT station_id, country_code, measurement_date, element, measurement_value, unit,
+  n AS n_obs, CAST(s AS DOUBLE) / (10.0 * n) AS mean_value,
+  sqrt(CAST(n * q - s * s AS DOUBLE) / (CAST(n AS DOUBLE) * (n - 1))) / 10.0 AS sd_value,
+  (measurement_value - CAST(s AS DOUBLE) / (10.0 * n))
+    / (sqrt(CAST(n * q - s * s AS DOUBLE) / (CAST(n AS DOUBLE) * (n - 1))) / 10.0) AS deviation_sd
+FROM (SELECT *, CAST({_TENTHS} AS HUGEINT) AS t, COUNT(*) OVER g AS n, SUM(CAST({_TENTHS} AS HUGEINT)) OVER g AS s,
+        SUM(CAST({_TENTHS} AS HUGEINT) * {_TENTHS}) OVER g AS q
+      FROM clean_measurements WINDOW g AS (PARTITION BY station_id, element, measurement_month))
+WHERE (n - 1) * (n * t - s) * (n * t - s) > 9 * n * (n * q - s * s)""")
+
+_MONTHLY_MEANS = f"""SELECT station_id, year(measurement_date) AS y, month(measurement_date) AS m, element, AVG(v) AS mean
+FROM (SELECT station_id, measurement_date, 'TMAX' AS element, tmax_c AS v FROM ({_STATION_DAYS})
+      UNION ALL SELECT station_id, measurement_date, 'TMIN', tmin_c FROM ({_STATION_DAYS}))
+WHERE v IS NOT NULL GROUP BY station_id, y, m, element"""
+
+GRIDDED_TEMPERATURE_ANOMALY = _q(f""", monthly AS ({_MONTHLY_MEANS}),
+normals AS (SELECT station_id, m, element, AVG(mean) AS normal FROM monthly
+            WHERE y BETWEEN 2020 AND 2024 GROUP BY station_id, m, element HAVING COUNT(*) = 5),
+cells AS (SELECT DISTINCT station_id, least(floor((latitude + 90) / 5), 35) AS r,
+            floor((CASE WHEN longitude = 180 THEN -180 ELSE longitude END + 180) / 5) AS l FROM clean_stations),
+placed AS (SELECT y, m, element, station_id, r, l, mean - normal AS a
+           FROM monthly JOIN normals USING (station_id, m, element) JOIN cells USING (station_id)),
+by_cell AS (SELECT y, m, element, AVG(a) AS a, cos(radians(r * 5 - 87.5)) AS w FROM placed GROUP BY y, m, element, r, l)
+SELECT y AS measurement_year, m AS measurement_month, element, n_stations, COUNT(*) AS n_cells,
+  SUM(a * w) / SUM(w) AS anomaly_c
+FROM by_cell JOIN (SELECT y, m, element, COUNT(DISTINCT station_id) AS n_stations FROM placed GROUP BY y, m, element)
+  USING (y, m, element)
+GROUP BY y, m, element, n_stations""")
+
+
+def _near(km: int) -> str:
+    """Pairs of stations at most ``km`` apart, every one compared with all others."""
+    return f"""near AS (SELECT DISTINCT a.station_id, b.station_id AS other FROM clean_stations a, clean_stations b
+  WHERE a.station_id <> b.station_id AND 2 * 6371.0 * asin(sqrt(least(1.0,
+    pow(sin(radians(b.latitude - a.latitude) / 2), 2) + cos(radians(a.latitude)) * cos(radians(b.latitude))
+      * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= {km})"""
+
+
+GAP_FILLED_TMAX = _q(f""", {_near(500)},
+days AS MATERIALIZED (SELECT station_id, measurement_date AS d, tmax_c FROM ({_STATION_DAYS}) WHERE tmax_c IS NOT NULL),
+normals AS (SELECT station_id, month(d) AS m, AVG(tmax_c) AS normal FROM days GROUP BY station_id, m),
+departures AS (SELECT days.station_id AS other, d, tmax_c - normal AS v
+               FROM days JOIN normals n ON n.station_id = days.station_id AND n.m = month(d)),
+calendar AS (SELECT station_id, CAST(unnest(generate_series(MIN(d), MAX(d), INTERVAL 1 DAY)) AS DATE) AS d
+             FROM days GROUP BY station_id),
+gaps AS (SELECT * FROM calendar ANTI JOIN days USING (station_id, d)),
+around AS (SELECT station_id, d, COUNT(*) AS n, AVG(v) AS v
+           FROM gaps JOIN near USING (station_id) JOIN departures USING (other, d) GROUP BY station_id, d)
+SELECT station_id, d AS measurement_date, tmax_c, false AS estimated, CAST(0 AS BIGINT) AS n_neighbours FROM days
+UNION ALL
+SELECT g.station_id, g.d, normal + coalesce(v, 0), true, coalesce(n, 0)
+FROM gaps g LEFT JOIN normals n ON n.station_id = g.station_id AND n.m = month(g.d)
+  LEFT JOIN around a ON a.station_id = g.station_id AND a.d = g.d""")
+
+STATION_BREAKS = _q(f""", {_near(1200)},
+monthly AS MATERIALIZED (SELECT * FROM ({_MONTHLY_MEANS}) WHERE element = 'TMAX'),
+departures AS (SELECT station_id, y, m, mean - AVG(mean) OVER (PARTITION BY station_id, m) AS v FROM monthly),
+series AS (SELECT a.station_id, a.y, a.m, a.v - AVG(b.v) AS d
+           FROM departures a JOIN near USING (station_id) JOIN departures b ON (b.station_id, b.y, b.m) = (other, a.y, a.m)
+           GROUP BY a.station_id, a.y, a.m, a.v),
+scaled AS (SELECT *, (d - AVG(d) OVER s) / stddev_samp(d) OVER s AS z, COUNT(*) OVER s AS n FROM series
+           WINDOW s AS (PARTITION BY station_id)),
+splits AS (SELECT b.station_id, b.n, make_date(b.y, b.m, 1) AS month,
+             COUNT(*) FILTER (WHERE (a.y, a.m) < (b.y, b.m)) AS k,
+             AVG(a.z) FILTER (WHERE (a.y, a.m) < (b.y, b.m)) AS z1, AVG(a.z) FILTER (WHERE (a.y, a.m) >= (b.y, b.m)) AS z2,
+             AVG(a.d) FILTER (WHERE (a.y, a.m) >= (b.y, b.m)) - AVG(a.d) FILTER (WHERE (a.y, a.m) < (b.y, b.m)) AS shift
+           FROM scaled a JOIN scaled b USING (station_id) GROUP BY b.station_id, b.n, b.y, b.m),
+scores AS (SELECT *, k * z1 * z1 + (n - k) * z2 * z2 AS score FROM splits WHERE k >= 12 AND n - k >= 12)
+SELECT station_id, n AS n_months, month AS break_month, shift AS shift_c, score, score >= 10 AS is_break
+FROM scores QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY round(score, 9) DESC, month) = 1""")
+
+SUMMARY_AFTER_APPEND = _q(f""", new_2025 AS (
+  SELECT i.* FROM ({_project("csv_rows")} AND date BETWEEN '20250101' AND '20251231') i
+  WHERE NOT EXISTS (SELECT 1 FROM measurements t WHERE t.station_id = i.station_id
+    AND t.measurement_date = i.measurement_date AND t.element = i.element)),
+appended AS (SELECT * FROM measurements UNION ALL SELECT * FROM appended_by_key_2024 UNION ALL SELECT * FROM new_2025)
+{_summary(f"({_fact(f'({_clean("appended")})')})")}""")

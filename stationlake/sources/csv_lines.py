@@ -53,6 +53,19 @@ def parse_csv_lines(
     return _typed(parsed, keep)
 
 
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One text file as ``line_no, line``, where the first line, whatever it says, has ``line_no`` 1.
+
+    Later numbers are not consecutive, but only the first line's is 1. A file is
+    split at line feeds into blocks that are read in parallel.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    # The first split of a file is the first in its partition, whichever that is.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    starts = F.col("_metadata.file_block_start") == 0
+    return lines.select(F.when(starts & (place == 0), 1).otherwise(place + 2).alias("line_no"), F.col("value").alias("line"))
+
+
 def read_csv_files(
     spark: SparkSession, paths: str | Sequence[str], header: bool = True,
     with_file_name: bool = False,

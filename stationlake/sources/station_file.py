@@ -12,6 +12,8 @@ over ``spark.read.text`` rows, so it needs no Python and no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +45,12 @@ def _is_short(line: Column) -> Column:
     return F.length(line) < MIN_LINE_LENGTH
 
 
-def parse_station_lines(lines: DataFrame) -> DataFrame:
+def parse_station_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed stations from station-file lines (column ``line``).
 
     Returns station_id, country_code, latitude, longitude, elevation_m and
-    station_name; one row per well-formed line, duplicates kept.
+    station_name; one row per well-formed line, duplicates kept. The columns
+    named in ``keep`` follow unchanged.
     """
     line = F.col("line")
     kept = lines.where(~_is_short(line) & _numbers_ok(line))
@@ -58,7 +61,7 @@ def parse_station_lines(lines: DataFrame) -> DataFrame:
         _field(line, LATITUDE_FIELD).cast("double").alias("latitude"),
         _field(line, LONGITUDE_FIELD).cast("double").alias("longitude"),
         _field(line, ELEVATION_FIELD).cast("double").alias("elevation_m"),
-        _field(line, NAME_FIELD).alias("station_name"),
+        _field(line, NAME_FIELD).alias("station_name"), *keep,
     )
 
 
