@@ -331,7 +331,10 @@ TOP_ELEMENTS = _q(f"""SELECT year, rank, element, n_rows FROM (
   SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY n_rows DESC, element) AS INTEGER) AS rank,
     element, n_rows FROM ({_FREQ})) WHERE rank <= 5""")
 
-QUALITY_REPORT = _q(f"""SELECT year, CAST(SUM(n) AS BIGINT) AS total_rows, CAST(SUM(missing) AS BIGINT) AS missing_values,
+
+def quality_report_of(rows: str) -> str:
+    """The quality report of a relation of raw rows."""
+    return _q(f"""SELECT year, CAST(SUM(n) AS BIGINT) AS total_rows, CAST(SUM(missing) AS BIGINT) AS missing_values,
   round_even(CAST(SUM(missing) AS DOUBLE) / CAST(SUM(n) AS DOUBLE) * 100.0, 2) AS missing_pct,
   CAST(SUM(flagged) AS BIGINT) AS q_flagged_rows,
   round_even(CAST(SUM(flagged) AS DOUBLE) / CAST(SUM(n) AS DOUBLE) * 100.0, 2) AS q_flagged_pct,
@@ -340,9 +343,12 @@ QUALITY_REPORT = _q(f"""SELECT year, CAST(SUM(n) AS BIGINT) AS total_rows, CAST(
 FROM (SELECT CAST(substr(date, 1, 4) AS INTEGER) AS year, element, COUNT(*) AS n,
     COUNT(*) FILTER (WHERE data_value IS NULL) AS missing,
     COUNT(*) FILTER (WHERE NOT {_blank('q_flag')}) AS flagged
-  FROM daily_obs GROUP BY 1, 2) per
+  FROM {rows} GROUP BY 1, 2) per
 GROUP BY year""")
 
+
+QUALITY_REPORT = quality_report_of("daily_obs")
+
 VALUE_GAPS_BY_COUNTRY = _q(f"""SELECT country_code, element, COUNT(*) AS n_rows,
   COUNT(*) FILTER (WHERE data_value IS NULL) AS null_values,
   COUNT(*) FILTER (WHERE data_value = -9999) AS sentinel_values,
