@@ -3,8 +3,9 @@
 A window that mixes unrelated documents teaches a model to ignore its context.
 Here every window starts with a seed document, and a BM25 index over token ids
 returns the unused documents most like it, which fill the rest of the window.
-The index is sharded: each task indexes the documents it reads, in shards of a
-bounded number of tokens, with document frequencies of the whole corpus.
+The index is sharded by content: documents are sorted by the rarest terms that
+they share with others, wherever in the corpus those are, and cut into shards
+of a bounded number of tokens. Term weights come from the whole corpus.
 """
 
 from __future__ import annotations
@@ -30,18 +31,37 @@ NEIGHBOURS = 32
 K1, B = 1.2, 0.75
 
 
+def document_terms(ids: np.ndarray, starts: np.ndarray,
+                   vocabulary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's distinct terms: the document, the term, and how often it occurs there."""
+    n = len(starts) - 1
+    # Half as wide numbers sort about twice as fast.
+    wide = np.uint32 if n * vocabulary < 1 << 32 else np.uint64
+    keys = np.sort(np.repeat(np.arange(n, dtype=wide) * wide(vocabulary), np.diff(starts)) + ids)
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+    doc, term = np.divmod(keys[first], wide(vocabulary))
+    return doc.astype(np.int32), term.astype(ids.dtype), np.diff(first, append=len(keys)).astype(np.float32)
+
+
+def rarest_terms(ids: np.ndarray, starts: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """One number per document, from the two terms of least rank that it holds; none is empty."""
+    ranks = rank[ids]
+    least = np.minimum.reduceat(ranks, starts[:-1])
+    ranks[ranks == np.repeat(least, np.diff(starts))] = len(rank)
+    return least * (len(rank) + 1) + np.minimum.reduceat(ranks, starts[:-1])
+
+
 class ShardIndex:
     """BM25 postings of one shard, which forgets documents once they are used."""
 
     def __init__(self, ids: np.ndarray, starts: np.ndarray, idf: np.ndarray, mean_length: float):
         n, lengths = len(starts) - 1, np.diff(starts)
-        keys, tf = np.unique(np.repeat(np.arange(n, dtype=np.int64), lengths) * len(idf) + ids,
-                             return_counts=True)
-        doc, term = keys // len(idf), keys % len(idf)
-        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[doc] / mean_length))
+        doc, term, tf = document_terms(ids, starts, len(idf))
+        length_factor = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32)
+        weight = idf[term] * tf * np.float32(K1 + 1) / (tf + length_factor[doc])
         by_term = np.argsort(term, kind="stable")
         self.docs, self.weights = doc[by_term], weight[by_term]
-        self.postings = np.searchsorted(term[by_term], np.arange(len(idf) + 1))
+        self.postings = np.concatenate(([0], np.cumsum(np.bincount(term, minlength=len(idf)))))
         self.terms, self.term_starts = term, np.searchsorted(doc, np.arange(n + 1))
         self.idf, self.unused = idf, np.ones(n, bool)
 
@@ -129,37 +149,45 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4
         for batch in by_bytes(batches, "text"):
             ids, starts = encoder.encode(as_text(batch.column("text")))
             ids = np.insert(ids, starts[1:], end_id).astype(width)
-            offsets = (starts + np.arange(len(starts))) * ids.itemsize
+            starts = starts + np.arange(len(starts))
+            # The batch's counts travel with its first row.
+            terms = np.bincount(document_terms(ids, starts, vocabulary)[1], minlength=vocabulary)
+            counts = np.concatenate((terms, [batch.num_rows, len(ids)])).astype("<i8").tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), binary_array(ids, offsets)], names=["doc_id", "ids"])
+                [batch.column("doc_id"), binary_array(ids, starts * ids.itemsize),
+                 pa.array([counts] + [None] * (batch.num_rows - 1), pa.binary())], names=["doc_id", "ids", "counts"])
 
     path = new_work_dir(spark, "packing")
-    (rows.mapInArrow(encode, f"doc_id {id_type.simpleString()}, ids binary")
+    (rows.mapInArrow(encode, f"doc_id {id_type.simpleString()}, ids binary, counts binary")
      .write.option("compression", "zstd").parquet(path))
     encoded = spark.read.parquet(path)
 
-    def term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n, total = np.zeros(vocabulary, np.int64), 0, 0
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(vocabulary + 2, np.int64)
         for batch in batches:
-            ids, starts = id_arrays(batch.column("ids"), width)
-            doc = np.repeat(np.arange(batch.num_rows, dtype=np.int64), np.diff(starts))
-            # Sorting beats np.unique here, which hashes when no counts are asked for.
-            keys = np.sort(doc * vocabulary + ids)
-            found += np.bincount(keys[np.diff(keys, prepend=-1) > 0] % vocabulary, minlength=vocabulary)
-            n, total = n + batch.num_rows, total + len(ids)
-        terms = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate((terms, [-1, -2]))), pa.array(np.concatenate((found[terms], [n, total])))],
-            names=["term", "n"])
+            for counts in batch.column("counts").to_pylist():
+                found += np.frombuffer(counts, "<i8")
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], names=["term", "n"])
 
     # One row per vocabulary entry, however large the corpus is.
-    counts = dict(encoded.select("ids").mapInArrow(term_documents, "term bigint, n bigint")
-                  .groupBy("term").agg(F.sum("n")).collect())
-    n_docs, n_tokens = counts.pop(-1, 0), counts.pop(-2, 0)
-    mean_length = n_tokens / max(n_docs, 1)
-    frequency = np.zeros(vocabulary)
-    frequency[list(counts)] = list(counts.values())
+    totals = np.zeros(vocabulary + 2)
+    for term, n in (encoded.where("counts is not null").select("counts").mapInArrow(summed, "term bigint, n bigint")
+                    .groupBy("term").agg(F.sum("n")).collect()):
+        totals[term] = n
+    frequency, n_docs, mean_length = totals[:-2], totals[-2], totals[-1] / max(totals[-2], 1)
     idf = np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+    # Terms that no two documents share come last.
+    rank = np.argsort(np.argsort(np.where(frequency > 1, frequency, np.inf), kind="stable"))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spaceless_encoder.cache_clear()
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.append_column("key", pa.array(rarest_terms(*id_arrays(batch.column("ids"), width), rank)))
+
+    columns = f"doc_id {id_type.simpleString()}, ids binary"
+    related = (encoded.select("doc_id", "ids").mapInArrow(keyed, f"{columns}, key bigint")
+               .repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").select("doc_id", "ids"))
     schema = pa.schema([
         ("doc_id", to_arrow_type(id_type)), ("start", pa.int64()), ("length", pa.int64()),
         ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()),
@@ -191,7 +219,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 4
                     schema=schema)
             sequence += len(ends)
 
-    return encoded.mapInArrow(
+    return related.mapInArrow(
         pack, f"doc_id {id_type.simpleString()}, start bigint, length bigint, ids binary, "
               "doc_tokens bigint, sequence_id bigint, offset bigint")
 
@@ -207,7 +235,7 @@ def id_arrays(column: pa.Array, width: type) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
     size = np.dtype(width).itemsize
     ids = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]].view(width)
-    return ids.astype(np.int64), (offsets - offsets[0]).astype(np.int64) // size
+    return ids, (offsets - offsets[0]).astype(np.int64) // size
 
 
 def shards(batches: Iterator[pa.RecordBatch], width: type) -> Iterator[pa.RecordBatch]:

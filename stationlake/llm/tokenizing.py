@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from stationlake.llm.batches import ranges
 _SPACES = r"\t-\r\x1c-\x20\x{85}\p{Z}"
 _UNSAFE_SPACE = rf"^ | $|[{_SPACES}] | [{_SPACES}]"
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-# Pieces a worker process remembers; beyond it the memory is emptied.
-CACHED_PIECES = 500_000
+# A letter before punctuation, but for U+0130, whose lower case ends in a combining mark.
+_AFTER_LETTER = r"([^\P{L}\x{130}])([^\s\p{L}\p{N}\p{M}'])"
+# Words a worker process remembers, at about 40 bytes each; beyond it the memory is emptied.
+CACHED_WORDS = 2_000_000
 BATCH_BYTES = 1 << 20
 
 
@@ -96,10 +99,11 @@ def token_lengths(texts: pa.Array, path: str) -> np.ndarray:
 class SpacelessEncoder:
     """Token ids for vocabularies that drop white space and lower-case the text.
 
-    There a word's tokens do not depend on the space before it, and full
-    stops and commas are always tokens of their own, so both are cut off
-    before distinct words are looked up. Texts that may hold one of the
-    vocabulary's special strings are encoded whole.
+    There a word's tokens do not depend on the space before it, and letters never
+    share a token with punctuation after them, so texts are cut at both before
+    distinct words are looked up. Apostrophes stay, since they form tokens with
+    letters, and so do combining marks, which belong to the letter before them.
+    Texts that may hold one of the vocabulary's special strings are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -107,24 +111,28 @@ class SpacelessEncoder:
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.pool = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> np.ndarray:
+    def _learn(self, words: pa.Array) -> np.ndarray:
         """Positions in the pool of the given distinct words, encoding those not met before."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_PIECES:
+        at = pc.index_in(words, value_set=self.known)
+        if len(self.known) + at.null_count > CACHED_WORDS:
             self._clear()
-            new = words
-        if new:
-            encoded = [e.ids for e in encode_distinct(self.tokenizer, new)]
+            at = pa.nulls(len(words), pa.int32())
+        places = pc.fill_null(at, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        if at.null_count:
+            missing = pc.is_null(at)
+            new = words.filter(missing)
+            places[missing.to_numpy(zero_copy_only=False)] = np.arange(len(self.known), len(self.known) + len(new))
+            encoded = [e.ids for e in encode_distinct(self.tokenizer, new.to_pylist())]
             counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(counts.sum()))
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(counts.sum()))
+            self.known = pa.concat_arrays([self.known, new])
             self.pool = np.concatenate((self.pool, flat))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(counts)))
-        return np.fromiter((self.known[w] for w in words), np.int64, len(words))
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and where each text starts (one more entry than texts)."""
@@ -134,12 +142,14 @@ class SpacelessEncoder:
             mask = np.zeros(len(texts), bool)
             mask[special] = True
             plain = pc.if_else(pa.array(mask), "", texts)
-        spaced = pc.replace_substring_regex(pc.ascii_lower(plain), r"([a-z])([.,])", r"\1 \2")
-        lists = pc.ascii_split_whitespace(spaced)
+        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, _AFTER_LETTER, r"\1 \2"))
         counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
         distinct = lists.flatten().dictionary_encode()
-        codes = distinct.indices.to_numpy(zero_copy_only=False)
-        at = self._learn(distinct.dictionary.to_pylist())
+        # Lower-casing other letters may change how they combine; that is left to the tokenizer.
+        words = distinct.dictionary
+        words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words).dictionary_encode()
+        codes = words.indices.to_numpy(zero_copy_only=False)[distinct.indices.to_numpy(zero_copy_only=False)]
+        at = self._learn(words.dictionary)
         sizes = (self.ends[at + 1] - self.ends[at])[codes]
         ids = self.pool[ranges(self.ends[at][codes], sizes)]
         before = np.concatenate(([0], np.cumsum(sizes)))

@@ -1,15 +1,18 @@
 """Token counts, token files and packing against the tokenizer library itself."""
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from stationlake.llm.packing import ShardIndex, pack_documents, sequence_ends, window_order
 from stationlake.llm.token_counts import count_tokens
 from stationlake.llm.token_files import EliasFano, read_token_files, write_token_files
+from stationlake.llm.tokenizing import SpacelessEncoder
 from stationlake.session import new_work_dir
 
 SCHEMA = "doc_id bigint, text string, n_tokens string, ids string"
@@ -91,6 +94,43 @@ def test_a_window_holds_related_documents(spark, vocabulary):
     assert sum(len(themes) > 1 for themes in mixed.values()) <= 2
 
 
+def test_random_texts_have_the_library_s_ids(vocabulary):
+    rng = random.Random(7)
+    signs = [*"abJHTWéßİıſΣς'.,;:!?-_()01 \t\n<|>=~日한", "\u030c", "\u0331", "\u0308", "\u0338", "'s", " The"]
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 25))) for _ in range(3000)]
+    ids, starts = SpacelessEncoder(vocabulary["word"]).encode(pa.array(texts))
+    library = Tokenizer.from_file(vocabulary["word"]).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [e.ids for e in library]
+
+
+def test_related_documents_of_all_files_meet(spark, vocabulary):
+    # Each theme has one document in each of 20 partitions, far apart from the others.
+    rows = [(20 * part + theme, f"theme{'abcdefghijklmnopqrst'[theme] * 4} " * 30) for part in range(20) for theme in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartitionByRange(20, "doc_id")
+    together = {}
+    for p in pack_documents(docs, vocabulary["word"], end_id=2, window=1024).collect():
+        together.setdefault(p.sequence_id, []).append(p.doc_id % 20)
+    assert sum(len(set(themes)) for themes in together.values()) < 0.3 * sum(map(len, together.values()))
+
+
+def test_neighbours_follow_the_bm25_formula():
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 40, rng.integers(1, 50)) for _ in range(30)]
+    starts = np.concatenate(([0], np.cumsum([len(t) for t in texts])))
+    idf, mean = rng.uniform(0.1, 5, 40), starts[-1] / 30
+    index = ShardIndex(np.concatenate(texts), starts, idf, mean)
+    for seed in range(30):
+        scores = {}
+        for k, text in enumerate(texts):
+            tf = {t: (text == t).sum() for t in set(texts[seed]) & set(text)}
+            score = sum(idf[t] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(text) / mean)) for t, n in tf.items())
+            if score:
+                scores[k] = score
+        got = index.neighbours(seed)
+        assert set(got) == set(scores)
+        assert np.all(np.diff([scores[k] for k in got]) < 1e-4)
+
+
 def test_a_window_of_many_short_texts_holds_one_theme():
     lengths = np.full(100, 4)
     ids = np.repeat(np.arange(100) % 2, 4)
