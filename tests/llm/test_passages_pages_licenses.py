@@ -4,7 +4,7 @@ import random
 
 import corpus_pipeline
 from stationlake.llm.licenses import scan_licenses
-from stationlake.llm.line_chunks import remove_shared_passages, with_chunks
+from stationlake.llm.line_chunks import lines, remove_shared_passages
 from stationlake.llm.page_text import extract_pages, main_texts
 from stationlake.session import new_work_dir
 
@@ -16,12 +16,12 @@ def sentences(rng, n):
                    + rng.choice([". ", ", ", ".\n"]) for _ in range(n))
 
 
-def test_chunks_give_the_text_again(spark):
+def test_lines_give_the_text_again(spark):
     rng = random.Random(1)
     texts = ["a", "\n\n", "a. b. c, d!\n\n e? ", sentences(rng, 300), None]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
-    for r in with_chunks(docs, "text").collect():
-        assert "".join(c.text for c in r.chunks) == (r.text or "")
+    for r in docs.select("text", lines("text").alias("lines")).where("text is not null").collect():
+        assert "".join(r.lines) == r.text
 
 
 def test_later_documents_lose_shared_passages(spark):
