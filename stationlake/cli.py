@@ -7,6 +7,8 @@ Commands:
 - ``backfill --root R --lake L [--years 2020 2021 ...] [--force]``: land
   stations, then each year; prints one status line per year. Exits with
   status 1 when a year fails.
+- ``land --folder F --lake L [--force]``: land a folder of yearly CSV files;
+  prints one status line per year. A bad year ends the run with an error.
 - ``refresh --root R --lake L [--year Y] [--force] [--no-rebuild]``: the daily
   run: land the year, append new rows by key, rebuild fact, summary and checks.
   Exits with status 2 when an error-severity check fails.
@@ -35,6 +37,10 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--lake", required=True)
     b.add_argument("--years", type=int, nargs="+", default=list(domain.DEFAULT_YEARS))
     b.add_argument("--force", action="store_true")
+    f = sub.add_parser("land", help="land a folder of yearly CSV files")
+    f.add_argument("--folder", required=True)
+    f.add_argument("--lake", required=True)
+    f.add_argument("--force", action="store_true")
     r = sub.add_parser("refresh", help="daily refresh and rebuild")
     r.add_argument("--root", required=True)
     r.add_argument("--lake", required=True)
@@ -72,6 +78,10 @@ def main(argv: list[str] | None = None) -> int:
         chosen = DashboardFilter(args.countries, args.continents, args.start_date, args.end_date)
         jobs.stored_dashboard(lake, chosen).write.mode("overwrite").parquet(args.out)
         return 0
+    if args.command == "land":
+        for r in jobs.land_csv_folder(lake, args.folder, args.force):
+            print(f"{r.year} {r.status} {r.rows}")
+        return 0
     inputs = InputTables(spark, args.root)
     if args.command == "backfill":
         results = jobs.backfill(lake, inputs.station_lines(), inputs.obs_csv_lines(),

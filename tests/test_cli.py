@@ -29,3 +29,11 @@ def test_dashboard_command_answers_from_the_stored_summary(spark, data_dir):
     assert tiles.where("tile = 'country'").count() > 0
     files = jobs.stored_dashboard(lake).inputFiles()
     assert files and all("/tables/daily_summary/" in f for f in files)
+
+
+def test_land_command_lands_a_folder(spark, tmp_path):
+    lake = Lake.fresh(spark, "test-cli-land")
+    # A made-up file with one reading.
+    (tmp_path / "2021.csv").write_text("ID,DATE,ELEMENT,DATA_VALUE\nUS1,20210101,TMAX,5\n")
+    assert main(["land", "--folder", str(tmp_path), "--lake", lake.root]) == 0
+    assert [r.data_value for r in lake.raw_year(2021).collect()] == [5]
