@@ -15,12 +15,14 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -34,84 +36,159 @@ HELD_PAGES = 4 * GROUP_PAGES
 # Pages that must agree before a text counts as part of the template.
 MIN_SUPPORT = 4
 
-_RAW = "script|style|noscript|textarea|title|template|iframe|svg|select"
+# A tag ends at the next "<" or the end of the page if nothing closes it, so that no part is read again for each tag.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(?:[!?]|/(?![a-zA-Z]))[^>]*(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*(?=[<>]|\Z)|[^<>]*)>?", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# Elements without text of the page; everything up to their end tag is skipped.
+RAW_END = {name: re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I) for name in (
+    "script", "style", "noscript", "textarea", "title", "template", "iframe", "svg", "select")}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
           "u", "var", "wbr", "br", "img"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Open elements that the start of another one ends. Every block element ends a paragraph.
+ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
+        "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 # Elements, and words in a class, id or role, that never hold the article.
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "head"}
-ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
-               "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "menu",
-               "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "reply",
-               "respond", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
-               "toolbar", "widget"}
+ADVERTS = {"ad", "ads", "advert", "adverts", "advertisement", "promo", "sponsor", "sponsored"}
+# Parts that list other articles, or hold readers' own.
+FEEDS = {"aside", "comment", "comments", "disqus", "footer", "related", "reply", "respond", "sidebar", "widget"}
+NOTICES = {"breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "newsletter", "notice",
+           "subscribe"}
+ASIDE_NAMES = ADVERTS | FEEDS | NOTICES | {
+    "banner", "contentinfo", "header", "menu", "modal", "nav", "navbar", "navigation", "popup", "search", "share",
+    "sharing", "social", "toolbar"}
+# Elements that are text themselves. A class such as "search" describes what they say, not what they are for.
+TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figure", "figcaption", "td", "th"}
 MAIN_TAGS = {"article", "main"}
+# How much the text of an inline element counts: fully, only inside a sentence, not at all.
+OWN, BESIDE, ADVERT = range(3)
 
 
 @dataclass(frozen=True)
 class Block:
     """A run of text between block elements, and where in the page it stands."""
 
-    path: str
+    path: int
     text: str
     aside: bool
     main: bool
 
 
+class Element(NamedTuple):
+    """An open element; ``path`` is a hash of the block elements around its text, ``block`` the innermost."""
+
+    name: str
+    block: str
+    path: int
+    aside: bool = False
+    feed: bool = False
+    main: bool = False
+    counts: int = OWN
+
+
+def aside_words(name: str, labels: list[str], main: bool) -> set[str]:
+    """The words in an element's classes, id and role that set it apart from the article."""
+    if name in ("html", "body", "main"):
+        return set()
+    found: set[str] = set()
+    for label in labels:
+        words = [w.lower() for w in _WORD.findall(label)]
+        # "has-sidebar" describes a neighbour, "post-header" the article's own heading.
+        if words and words[0] not in ("has", "with", "no"):
+            own_heading = main or not {"article", "post", "entry"}.isdisjoint(words)
+            found.update(w for w in words if w in ASIDE_NAMES and not (w == "header" and own_heading))
+    return found & (ADVERTS | NOTICES) if name in TEXT_TAGS else found
+
+
 def blocks(page: str) -> list[Block]:
-    """The text blocks of a page, in order. Character references are decoded, white space is single."""
+    """The text blocks of a page, in order. Character references are decoded, white space is single.
+
+    Inline adverts are left out of their sentence. Other inline elements with a
+    telling name, such as a link to share, stay inside a sentence, and are set
+    apart where they stand alone.
+    """
     found: list[Block] = []
-    # Open elements: name, path, inside an aside, inside the article.
-    stack = [("", "", False, False)]
-    parts: list[str] = []
+    stack = [Element("", "", 0)]
+    opened: Counter[str] = Counter()
+    parts: list[tuple[str, int]] = []
+    main_seen = False
     done = 0
 
+    def add(text: str) -> None:
+        if text and stack[-1].counts != ADVERT:
+            parts.append((html.unescape(text), stack[-1].counts))
+
     def close_block() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
+        text = " ".join("".join(t for t, _ in parts).split())
         if text:
-            found.append(Block(stack[-1][1], text, stack[-1][2], stack[-1][3]))
+            top = stack[-1]
+            alone = (any(counts == BESIDE and t.strip() for t, counts in parts)
+                     and not any(c.isalnum() for t, counts in parts if counts == OWN for c in t))
+            found.append(Block(top.path, text, top.aside or alone, top.main))
+        parts.clear()
 
-    for token in _TOKEN.finditer(page):
-        parts.append(page[done:token.start()])
+    def close_element(name: str) -> None:
+        first = len(stack) - 1
+        while stack[first].name != name:
+            first -= 1
+        if any(e.name == e.block for e in stack[first:]):
+            close_block()
+        opened.subtract(e.name for e in stack[first:])
+        del stack[first:]
+
+    while token := _TOKEN.search(page, done):
+        add(page[done:token.start()])
         done = token.end()
-        raw, closing, name, attributes = token.groups()
+        closing, name, attributes = token.groups()
         if name is None:
             continue
         name = name.lower()
         if closing:
-            if any(name == open_name for open_name, *_ in stack[1:]):
+            if opened[name]:
+                close_element(name)
+            elif name == "p":
                 close_block()
-                while stack.pop()[0] != name:
-                    pass
             continue
-        words = {w for m in _NAMES.finditer(attributes)
-                 for w in re.split(r"[^a-z]+", next(filter(None, m.groups()), "").lower())}
-        named = bool(words & ASIDE_NAMES) and not words & MAIN_TAGS
-        if name in INLINE and not named:
+        if name in RAW_END:
+            if not attributes.endswith("/"):
+                end = RAW_END[name].search(page, done)
+                done = end.end() if end else len(page)
+            continue
+        top = stack[-1]
+        labels, words = [], set()
+        if "=" in attributes:
+            labels = [x for m in _NAMES.finditer(attributes) for x in next(filter(None, m.groups()), "").split()]
+            words = aside_words(name, labels, top.main)
+        if name in INLINE:
             if name == "br":
-                parts.append(" ")
+                add(" ")
+            elif name not in VOID and (words or opened[name]):
+                counts = ADVERT if words & ADVERTS else BESIDE if words else OWN
+                stack.append(top._replace(name=name, counts=max(top.counts, counts)))
+                opened[name] += 1
             continue
         close_block()
         if name in VOID:
             continue
-        if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack[-1][0] == name:
-            stack.pop()
-        _, path, aside, main = stack[-1]
-        if name in MAIN_TAGS and not named and not main:
-            # The article ends whatever was left open before it.
-            aside, main = False, True
-        elif named or (name in ASIDE_TAGS and not (name == "header" and main)):
-            aside = True
-        mark = ".".join(sorted(words - {""}))
-        stack.append((name, f"{path}/{name}{'.' + mark if mark else ''}", aside, main))
-    parts.append(page[done:])
+        while (last := stack[-1].block) == "p" or last in ENDS.get(name, ()):
+            close_element(last)
+        _, _, path, aside, feed, main, counts = stack[-1]
+        aside = aside or counts != OWN
+        if name in MAIN_TAGS and not words and not main and not (aside and (feed or main_seen)):
+            # The first article ends menus and notices that were left open before it.
+            aside, main, main_seen = False, True, True
+        elif words or (name in ASIDE_TAGS and not (name == "header" and main)):
+            aside, feed = True, feed or name in FEEDS or not words.isdisjoint(FEEDS)
+        path = xxhash.xxh3_64_intdigest(" ".join([name, *sorted(labels)]), seed=path)
+        stack.append(Element(name, name, path, aside, feed, main))
+        opened[name] += 1
+    add(page[done:])
     close_block()
     return found
 
@@ -119,15 +196,20 @@ def blocks(page: str) -> list[Block]:
 def in_order(tokens: list, places: dict) -> tuple[list, list]:
     """The tokens of a class that keep one order on every page, and those that move between them."""
     at = np.array([[found[0] for _, found in sorted(places[t].items())] for t in tokens])
-    before = np.ones((len(tokens), len(tokens)), bool)
-    for page in at.T:
+    order = np.lexsort(at.T[::-1])
+    at = at[order]
+    # Most tokens stand behind all earlier ones on every page; only the others are compared in pairs.
+    steady = ((np.maximum.accumulate(at) == at) & (np.minimum.accumulate(at[::-1])[::-1] == at)).all(1)
+    unsteady = np.flatnonzero(~steady)
+    before = np.ones((len(unsteady), len(unsteady)), bool)
+    for page in at[unsteady].T:
         before &= page[:, None] <= page
     clash = ~(before | before.T)
-    kept = np.ones(len(tokens), bool)
+    kept = np.ones(len(unsteady), bool)
     while (n := clash[:, kept].sum(1) * kept).any():
         kept[n.argmax()] = False
-    order = sorted(np.flatnonzero(kept), key=lambda i: tuple(at[i]))
-    return [tokens[i] for i in order], [tokens[i] for i in np.flatnonzero(~kept)]
+    steady[unsteady[kept]] = True
+    return [tokens[i] for i in order[steady]], [tokens[i] for i in order[~steady]]
 
 
 def nested(tokens: list, places: dict) -> set:
@@ -162,7 +244,7 @@ def nested(tokens: list, places: dict) -> set:
     return template
 
 
-def template_texts(pages: list[list[Block]]) -> set[tuple[str, str]]:
+def template_texts(pages: list[list[Block]]) -> set[tuple[int, str]]:
     """Fixed texts of the template that some pages of a host share, as ``(path, text)``.
 
     Pages with the same text outside menus and notices count once, since they
@@ -171,7 +253,7 @@ def template_texts(pages: list[list[Block]]) -> set[tuple[str, str]]:
     among an article's paragraphs is the article's own.
     """
     distinct = list({tuple((b.path, b.text) for b in page if not b.aside): page for page in pages}.values())
-    places: dict[tuple[str, str], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+    places: dict[tuple[int, str], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
     for number, page in enumerate(distinct):
         for place, block in enumerate(page):
             for token in ((block.path, ""), (block.path, block.text)):
@@ -182,7 +264,7 @@ def template_texts(pages: list[list[Block]]) -> set[tuple[str, str]]:
     return {t for t in template if t[0] not in own}
 
 
-def main_texts(pages: list[str], template: set[tuple[str, str]] | None = None) -> list[str]:
+def main_texts(pages: list[str], template: set[tuple[int, str]] | None = None) -> list[str]:
     """The main text of each page of a host: its blocks in order, one per line.
 
     The text is what the template leaves open. Names of tags and classes tell
@@ -225,7 +307,7 @@ def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        template: set[tuple[str, str]] = set()
+        template: set[tuple[int, str]] = set()
 
         def finished() -> pa.RecordBatch:
             ids, urls, texts = zip(*((i, u, h or "") for i, u, h, *_ in held))

@@ -1,6 +1,9 @@
 """Shared passages, page texts, licences and the whole pipeline on small tables."""
 
 import random
+import time
+
+import pytest
 
 import corpus_pipeline
 from stationlake.llm.licenses import scan_licenses
@@ -85,6 +88,40 @@ def test_site_texts_inside_an_article_are_template():
     assert main_texts(pages) == [f"T{n}\nStory {n}\nGoes on {n}\nEnds {n}" for n in range(8)]
 
 
+def test_parts_beside_the_article():
+    # All pages are made up for the test.
+    story = "<article><p>Story</p></article>"
+    assert {
+        "Story": main_texts([story + after for after in (
+            "<section id='comments'><article><p>Nice</p></article></section>",
+            "<aside><article><p>Read on</p></article></aside>",
+            "<div class='siteSidebar'><main>Read on</main></div>",
+            "<ol><li class=comment>Nice</ol>".join(["<div id=main-comments>", "</div>"]))]),
+        "We like it": main_texts([f"<article><p>We <span class='ad'><span>Buy</span> two now</span>{x}like it</p></article>"
+                                  for x in ("", " ")]),
+        "You can send it on to friends": main_texts(["<p>You can <a class='share' href='/s'>send it on</a> to friends</p>"]),
+        "We looked\nand found\nit": main_texts(["<article><p class=search-party>We looked<p class='related'>and found"
+                                                "<p class=widget>it</article>"]),
+        "Title\nStory": main_texts(["<div class=has-sidebar><div class='post-header'><h1>Title</h1></div><p>Story</div>"
+                                    "<div class=social><a class=share>Send</a></div><a class=share>Send</a> | "]),
+        "Late": main_texts(["<nav><ul><li>Menu<article><p>Late</article>"]),
+    } == {"Story": ["Story"] * 4, "We like it": ["We like it"] * 2,
+          "You can send it on to friends": ["You can send it on to friends"],
+          "We looked\nand found\nit": ["We looked\nand found\nit"], "Title\nStory": ["Title\nStory"], "Late": ["Late"]}
+
+
+@pytest.mark.parametrize("part", [
+    "<a ", "<script", "<!", "<div class='x", "<a '\"", "<div>x", "<li>x</div>", "<span class=share>x", "<b class=ad><b>"])
+def test_broken_pages_take_time_in_proportion(part):
+    def seconds(size):
+        page = (part * (size // len(part)))[:size // 2] + "</p>x" * (size // 10)
+        start = time.process_time()
+        main_texts([page])
+        return time.process_time() - start
+
+    assert seconds(800_000) < 20 * seconds(100_000) + 0.5
+
+
 def test_pages_table(spark):
     body = "<article><p>Text {n}</p></article>"
     rows = [(n, f"http://a.example/{n % 70}", PAGE.format(n=n, body=body.format(n=n)), "x") for n in range(150)]
