@@ -30,57 +30,93 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 RESULT = f"struct<{', '.join(f'{m}:bigint' for m in MEASURES)}>"
 
 
+# Doubling rounds whose ranks are kept, which tell common prefixes of up to 2 ** LEVELS - 1 words.
+LEVELS = 6
+
+
 def repeat_lengths(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each word, the length of the longest passage starting there that its text repeats.
 
     ``codes`` are word codes of several texts, ``starts`` where each begins.
     Suffixes are sorted by prefix doubling. Words whose suffix is already
-    alone in its group take no part in later rounds.
+    alone in its group take no part in later rounds. Common prefixes of
+    neighbours come from the ranks of the first rounds; longer ones are
+    compared word by word, in one pass over the text.
     """
     n = len(codes)
     longest = np.zeros(n, np.int64)
     if not n:
         return longest
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    end = starts[1:][text]
-    levels, rank = [], np.zeros(n, np.int64)
-    alive = np.arange(n)
+    end = starts[1:].astype(np.int32)[text]
+    levels, rank = [], np.zeros(n, np.int32)
+    alive = np.arange(n, dtype=np.int32)
     second, span = text * (int(codes.max()) + 1) + codes, 0
+    del text
     while len(alive):
         # A group's rank is the place of its first suffix in sorted order.
         order = np.lexsort((second, rank[alive])) if span else np.argsort(second, kind="stable")
         alive, second = alive[order], second[order]
         old = rank[alive]
-        place = np.arange(len(alive))
-        group = np.maximum.accumulate(np.where(np.diff(old, prepend=-1) != 0, place, 0))
-        fresh = (np.diff(old, prepend=-1) != 0) | (np.diff(second, prepend=-1) != 0)
-        head = np.maximum.accumulate(np.where(fresh, place, 0))
-        rank = rank.copy()
-        rank[alive] = old + head - group
-        levels.append(rank)
+        del order
+        place = np.arange(len(alive), dtype=np.int32)
+        other = np.append(True, old[1:] != old[:-1])
+        fresh = other | np.append(True, second[1:] != second[:-1])
+        moved = np.maximum.accumulate(place * fresh) - np.maximum.accumulate(place * other)
+        if len(levels) < LEVELS:
+            rank = rank.copy()
+            levels.append(rank)
+        elif rank is levels[-1]:
+            rank = rank.copy()
+        rank[alive] = old + moved
         alone = fresh & np.append(fresh[1:], True)
         alive = alive[~alone]
-        span = 1 << (len(levels) - 1)
+        span = 2 * span or 1
         after = alive + span
         inside = after < end[alive]
         second = np.where(inside, rank[np.minimum(after, n - 1)] + 1, 0)
-    suffixes = np.empty(n, np.int64)
-    suffixes[rank] = np.arange(n)
+    suffixes = np.empty(n, np.int32)
+    suffixes[rank] = np.arange(n, dtype=np.int32)
     # Common prefix of neighbours, from the longest compared length down.
     left, right = suffixes[:-1], suffixes[1:]
     near = np.flatnonzero(levels[0][left] == levels[0][right])
     left, right = left[near], right[near]
-    common = np.zeros(len(near), np.int64)
+    common = np.zeros(len(near), np.int32)
     for k in range(len(levels) - 1, -1, -1):
         a, b = left + common, right + common
         inside = np.maximum(a, b) < end[left]
         same = inside & (levels[k][np.minimum(a, n - 1)] == levels[k][np.minimum(b, n - 1)])
         common[same] += 1 << k
+    long = np.flatnonzero(common == (1 << len(levels)) - 1)
+    if len(long):
+        long = long[np.argsort(right[long])]
+        common[long] = long_prefixes(codes, left[long], right[long], end[right[long]], int(common[long[0]]))
     np.maximum.at(longest, left, common)
     np.maximum.at(longest, right, common)
     return longest
 
 
+def long_prefixes(codes: np.ndarray, left: np.ndarray, right: np.ndarray, end: np.ndarray,
+                  known: int) -> np.ndarray:
+    """Common prefixes of neighbours that share ``known`` words or more, in text order of ``right``.
+
+    The next word's suffix shares at most one word less with its neighbour
+    than this one's, so no word is compared twice.
+    """
+    # Views give plain integers one by one, without a list of them all.
+    words = memoryview(codes.astype(np.int32))
+    found = np.empty(len(left), np.int32)
+    common = last = 0
+    for i, (a, b, stop) in enumerate(zip(*(memoryview(x.astype(np.int32)) for x in (left, right, end)))):
+        common = max(common - (b - last), known)
+        last = b
+        most = stop - max(a, b)
+        while common < most and words[a + common] == words[b + common]:
+            common += 1
+        found[i] = common
+    return found
+
+
 def covered(longest: np.ndarray, least: int, width: int | None = None) -> np.ndarray:
     """Marks the words inside any repeat of at least ``least`` words (or its first ``width``)."""
     at = np.flatnonzero(longest >= least)

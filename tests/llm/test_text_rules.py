@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.contamination import benchmark_finder, is_contaminated
 from stationlake.llm.quality import FEATURES, fit_quality_model, learn, quality_score
-from stationlake.llm.repetition import passes, repetition
+from stationlake.llm.repetition import passes, repeat_lengths, repetition
 
 SCHEMA = "doc_id bigint, text string, n_words string, items string"
 
@@ -59,6 +60,31 @@ def test_repetition_equals_brute_force(spark):
     assert {r.doc_id: tuple(r.m) for r in rows} == {i: plain_measures(t) for i, t in enumerate(texts)}
 
 
+def test_long_repeats_are_measured_to_their_end():
+    # Two texts of few distinct words, with repeats far beyond what single rounds of sorting compare.
+    rng = random.Random(8)
+    part = [rng.choice("ab") for _ in range(150)]
+    texts = [["x", *part, "y", *part, "x"], part[:100] + part[:90]]
+    codes = np.array([ord(w) for text in texts for w in text])
+    starts = np.cumsum([0, *map(len, texts)])
+
+    def longest(text, i):
+        return max((next(k for k in range(len(text) + 1) if max(i, j) + k >= len(text) or text[i + k] != text[j + k])
+                    for j in range(len(text)) if j != i), default=0)
+
+    expected = [longest(text, i) for text in texts for i in range(len(text))]
+    assert repeat_lengths(codes, starts).tolist() == expected and max(expected) >= 150
+
+
+def test_memory_of_repetitive_texts_is_bounded():
+    words = np.zeros(400_000, np.int32)
+    tracemalloc.start()
+    assert repeat_lengths(words, np.array([0, len(words)])).max() == len(words) - 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 140 * len(words)
+
+
 def test_long_repeats_fail(spark):
     fresh = " ".join(f"w{i}" for i in range(400))
     texts = [fresh, fresh + " " + fresh[:600], "menu home about " * 40]
