@@ -117,14 +117,27 @@ def test_replay_of_a_half_appended_batch_completes_it(spark):
     refresh.refresh_batch(lake, _batch(spark, REPEATS[:1]), 0, 2025)
     # The second batch was recorded, and one of its two repeats of a key reached the table.
     new = refresh._new_rows(lake, _batch(spark, REPEATS[1:]), 1, 2025)
-    new.write.parquet(refresh._record_path(lake, 1))
+    refresh._write_record(lake, new, 1)
     lake.append_measurements(_refreshed(spark, lake).where("data_value = 12"))
     refresh.refresh_batch(lake, _batch(spark, REPEATS[1:]), 1, 2025)
     assert _values(lake) == LOADED
 
 
 def _refreshed(spark, lake):
-    return spark.read.schema(schemas.MEASUREMENTS).parquet(refresh._record_path(lake, 1))
+    return spark.read.schema(schemas.MEASUREMENTS).parquet(refresh._record_path(lake, 1)).drop("file_key")
+
+
+def test_a_batch_reads_only_the_records_of_its_files(spark):
+    lake = _refresh_lake(spark, "test-records")
+    for batch_id, name in enumerate(["a.csv", "b.csv", "c.csv"]):
+        line = f"USX0000000{batch_id + 1},20250101,TMAX,10,,,W,"
+        refresh.refresh_batch(lake, _batch(spark, [(name, line)]), batch_id, 2025)
+    key = spark.createDataFrame([("b.csv",)], "file_name string").select(refresh._file_key()).first()[0]
+    recorded = refresh._recorded_before(lake, 3, [key])
+    assert [r.station_id for r in recorded.collect()] == ["USX00000002"]
+    assert len({r.path for r in recorded.select(F.input_file_name().alias("path")).collect()}) == 1
+    scan = recorded._jdf.queryExecution().executedPlan().toString()
+    assert "file_key" in scan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
 
 
 def test_raw_csv_file_stream_lands_files_once(spark):
