@@ -3,9 +3,10 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
-from stationlake.operators import anomalies
+from stationlake.operators import anomalies, neighbours
 from stationlake.operators.neighbours import station_pairs
 
 STATIONS = "station_id string, latitude double, longitude double"
@@ -81,3 +82,31 @@ def test_planted_shift_is_found_in_its_month(spark):
     assert got["A"].shift_c > 1
     alone = anomalies.station_breaks(spark.createDataFrame(days[:60], DAYS), spark.createDataFrame(stations, STATIONS))
     assert alone.count() == 0
+
+
+def test_sums_over_many_stations_equal_those_of_all_pairs():
+    # Made-up places; every tenth station is listed at two of them.
+    random = np.random.default_rng(5)
+    counts = np.where(np.arange(1500) % 10 == 0, 2, 1)
+    first = np.concatenate([[0], np.cumsum(counts)])
+    points = random.normal(size=(first[-1], 3))
+    points *= neighbours.EARTH_RADIUS_KM / np.linalg.norm(points, axis=1, keepdims=True)
+    values = random.integers(0, 9, size=(1500, 4)).astype("float64")
+    owner = np.repeat(np.arange(1500), counts)
+    for reach in (0.0, 700.0, 9000.0, math.inf):
+        near = np.zeros((1500, 1500), dtype=bool)
+        a, b = np.nonzero(np.linalg.norm(points[:, None] - points, axis=2) <= reach)
+        near[owner[a], owner[b]] = True
+        np.fill_diagonal(near, False)
+        assert np.array_equal(neighbours.sums_nearby(points, first, values, reach), near @ values)
+
+
+def test_neighbour_means_list_no_pairs_of_stations(spark):
+    days = spark.createDataFrame([(f"S{i}", dt.date(2024, 1, 1), float(i)) for i in range(300)],
+                                 "station_id string, day date, value double")
+    stations = spark.createDataFrame([(f"S{i}", 10.0, 20.0) for i in range(300)], STATIONS)
+    means = neighbours.neighbour_means(days, days, stations, 100.0, "day", "month")
+    got = {r.station_id: (r.n_neighbours, r.neighbour_mean) for r in means.collect()}
+    assert got == {f"S{i}": (299, pytest.approx((44850 - i) / 299)) for i in range(300)}
+    plan = means._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Generate" not in plan
