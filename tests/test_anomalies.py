@@ -110,3 +110,15 @@ def test_neighbour_means_list_no_pairs_of_stations(spark):
     assert got == {f"S{i}": (299, pytest.approx((44850 - i) / 299)) for i in range(300)}
     plan = means._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1 and "Generate" not in plan
+
+
+def test_gaps_of_a_dense_network_take_all_neighbours(spark):
+    first, gap, last = (dt.date(2024, 1, k) for k in (1, 2, 3))
+    # The first station misses a day, on which the 200 others are 3 degrees above their normal.
+    days = [("S0", first, 5.0, None), ("S0", last, 5.0, None)]
+    days += [(f"S{i}", day, t, None) for i in range(1, 201) for day, t in ((first, 1.0), (gap, 5.5), (last, 1.0))]
+    stations = [(f"S{i}", 10 + i / 100, 20.0) for i in range(201)]
+    filled = anomalies.gap_filled_tmax(spark.createDataFrame(days, DAYS), spark.createDataFrame(stations, STATIONS))
+    [row] = filled.where("estimated").collect()
+    assert (row.station_id, row.measurement_date, row.n_neighbours) == ("S0", gap, 200)
+    assert row.tmax_c == pytest.approx(8.0)
