@@ -156,3 +156,6 @@ def test_running_report_counts_each_line_once_over_restarts(spark):
             quality.start_quality_report(landing.line_stream(spark, source, 1), report, checkpoint).awaitTermination()
         got = {r.year: (r.total_rows, r.missing_values, r.q_flagged_rows) for r in quality.read_quality_report(spark, report).collect()}
         assert got == {2024: (k + 1, k + 1, k + 1), 2025: (k + 1, 0, 0)}
+    # Counts are a small table, not a state with a part for every shuffle partition.
+    assert child_names(spark, f"{checkpoint}/counts") == ["batch_id=0", "batch_id=1", "batch_id=2"]
+    assert "state" not in child_names(spark, checkpoint)
