@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stationlake import schemas
 from stationlake.operators import loading
+from stationlake.operators.cleaning import clean_measurements
 from stationlake.plans import jobs
 from stationlake.plans.lake import Lake, child_names
 from stationlake.sources import InputTables, parse_csv_lines
@@ -146,3 +147,16 @@ def test_day_layout_holds_the_same_rows_and_prunes_days(spark, inputs):
     with contextlib.redirect_stdout(out):
         loading.target_year(by_day.measurements(), 2024).explain("formatted")
     assert "PartitionFilters: [isnotnull(measurement_date" in out.getvalue()
+
+
+def test_fact_is_dealt_before_stations_are_joined(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("stationlake.plans.lake.dealt", lambda df, *keys: seen.append(df.columns) or df)
+    clean = clean_measurements(loading.load_projection(spark.createDataFrame(
+        [("US1", "20240101", "TMAX", 10, None, None, "W", None)] * 2, schemas.RAW_OBSERVATIONS)))
+    stations = spark.createDataFrame([("US1", "US", "United States", "North America", 1.0, 2.0, 3.0, "A")],
+                                     "station_id string, country_code string, country_name string, continent string, "
+                                     "latitude double, longitude double, elevation_m double, station_name string")
+    fact = Lake.fresh(spark, "test-fact").write_fact(clean, stations)
+    assert [(r.station_name, r.measurement_value) for r in fact.collect()] == [("A", 1.0)] * 2
+    assert len(seen) == 1 and "station_name" not in seen[0]
