@@ -7,6 +7,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake import schemas
@@ -160,3 +161,14 @@ def test_fact_is_dealt_before_stations_are_joined(spark, monkeypatch):
     fact = Lake.fresh(spark, "test-fact").write_fact(clean, stations)
     assert [(r.station_name, r.measurement_value) for r in fact.collect()] == [("A", 1.0)] * 2
     assert len(seen) == 1 and "station_name" not in seen[0]
+
+
+def test_raw_zone_is_dealt_by_year_and_element(spark, monkeypatch):
+    hints = []
+    hint = DataFrame.hint
+    monkeypatch.setattr(DataFrame, "hint", lambda df, *given: hints.append(given) or hint(df, *given))
+    lake = Lake.fresh(spark, "test-raw-elements")
+    lake.land_raw(spark.createDataFrame([("US1", f"202{k}0101", e, 1, None, None, "W", None) for k in range(2)
+                                         for e in ("TMAX", "TMIN")], schemas.RAW_OBSERVATIONS))
+    assert lake.raw_year(2020).count() == lake.raw_year(2021).count() == 2
+    assert hints == [("rebalance", "year", "element")]
