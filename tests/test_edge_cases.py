@@ -13,6 +13,7 @@ from stationlake.operators import analytics as an
 from stationlake.operators import checks as chk
 from stationlake.operators import loading, profile, quarantine
 from stationlake.operators.cleaning import clean_measurements, clean_stations, daily_fact
+from stationlake.operators.joins import tasks_for
 from stationlake.sources import parse_csv_lines, parse_station_lines, station_line_rejects
 
 STATION_LINES = [
@@ -248,3 +249,17 @@ def test_seasons_flip_south(spark):
     from stationlake.functions import season_of
     got = [r.s for r in df.select(season_of(F.col("m"), F.col("lat")).alias("s")).collect()]
     assert got == ["winter", "summer", "summer", "autumn", "autumn"]
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    assert [tasks_for(spark.range(n), 100) for n in (0, 99, 250)] == [1, 1, 3]
+
+
+def test_duplicate_keys_are_grouped_after_one_shuffle_by_key(spark):
+    day = dt.date(2024, 1, 1)
+    fact = spark.createDataFrame([("US1", day, "TMAX", 1.0), ("US1", day, "TMAX", 1.0), ("US1", day, "TMAX", 2.0),
+                                  ("US1", day, "TMIN", 1.0)],
+                                 "station_id string, measurement_date date, element string, measurement_value double")
+    found = quarantine.fact_duplicate_keys(fact, spark.createDataFrame([("US1",)], "station_id string"))
+    assert [tuple(r) for r in found.collect()] == [("US1", day, "TMAX", 3, 2, 1)]
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
