@@ -159,3 +159,13 @@ def test_running_report_counts_each_line_once_over_restarts(spark):
     # Counts are a small table, not a state with a part for every shuffle partition.
     assert child_names(spark, f"{checkpoint}/counts") == ["batch_id=0", "batch_id=1", "batch_id=2"]
     assert "state" not in child_names(spark, checkpoint)
+
+
+def test_station_copy_has_a_file_per_so_many_rows(spark, monkeypatch):
+    monkeypatch.setattr("stationlake.plans.lake.tasks_for", lambda rows: rows.count() // 10 + 1)
+    lake = Lake.fresh(spark, "test-history-files")
+    jobs.full_load(lake, raw(spark, *((f"US{i}", "20200101", "TMAX", i) for i in range(35))))
+    lake.write_measurements_by_station()
+    files = [n for n in child_names(spark, lake.table_path("measurements_by_station")) if n.endswith(".parquet")]
+    assert len(files) == 4
+    assert [r.data_value for r in jobs.station_history(lake, ["US7"]).collect()] == [7]
