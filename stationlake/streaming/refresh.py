@@ -8,7 +8,8 @@ however it is split into batches. The rows of a batch are first recorded with
 their file name under ``stream_batches/batch_id=N``, partitioned by file, so
 that a later batch reads only the records of its own files; a commit marker
 follows the append. A batch replayed after a failure finds its record and appends what
-the table still lacks of it, repeats included.
+the table still lacks of it, repeats included. A batch without rows of the
+year leaves nothing behind, and is only looked at once.
 """
 
 from __future__ import annotations
@@ -47,14 +48,17 @@ def _recorded_before(lake: Lake, batch_id: int, files: list[int] | None = None)
     return recorded if files is None else recorded.where(F.col("file_key").isin(files))
 
 
-def _new_rows(lake: Lake, rows: DataFrame, batch_id: int, year: int) -> DataFrame:
-    """The batch's rows whose key is not loaded, or was loaded from the same file."""
+def _new_rows(lake: Lake, rows: DataFrame, batch_id: int, year: int) -> DataFrame | None:
+    """The batch's rows whose key is not loaded, or was loaded from the same file; None without any of the year."""
     key = list(loading.MEASUREMENT_KEY)
     incoming = loading.incoming_for_year(rows, year, keep=["file_name"])
-    target = loading.within_dates_of(loading.target_year(lake.measurements(), year), incoming)
-    loaded = target.select(*key).distinct().withColumn("_loaded", F.lit(True))
     # A batch has few files, whose names the stream's source lists on the driver anyway.
-    files = [r.file_key for r in rows.select(_file_key()).distinct().collect()]
+    date = F.col("measurement_date")
+    first, last, files = incoming.agg(F.min(date), F.max(date), F.collect_set(_file_key())).first()
+    if first is None:
+        return None
+    target = loading.target_year(lake.measurements(), year).where(date.between(F.lit(first), F.lit(last)))
+    loaded = target.select(*key).distinct().withColumn("_loaded", F.lit(True))
     same_file = (_recorded_before(lake, batch_id, files).select(*key, "file_name").distinct()
                  .withColumn("_same_file", F.lit(True)))
     return (incoming.join(loaded, key, "left").join(same_file, [*key, "file_name"], "left")
@@ -73,7 +77,10 @@ def refresh_batch(lake: Lake, rows: DataFrame, batch_id: int, year: int) -> None
         return
     replayed = path_exists(spark, f"{record}/_SUCCESS")
     if not replayed:
-        _write_record(lake, _new_rows(lake, rows, batch_id, year), batch_id)
+        new = _new_rows(lake, rows, batch_id, year)
+        if new is None:
+            return
+        _write_record(lake, new, batch_id)
     new = spark.read.schema(schemas.MEASUREMENTS).parquet(record).select(*schemas.MEASUREMENT_COLUMNS)
     if replayed:
         # What earlier batches do not explain of the table may stem from this one.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationlake import schemas
 from stationlake.plans import jobs
-from stationlake.plans.lake import Lake
+from stationlake.plans.lake import Lake, child_names
 from stationlake.sources import parse_csv_lines
 from stationlake.streaming import landing, refresh
 
@@ -156,3 +156,12 @@ def test_raw_csv_file_stream_lands_files_once(spark):
     got = landing.read_landed(spark, sink)
     expected = parse_csv_lines(_lines(spark, list(FILES)), keep=("file_name",))
     assert _key(got.collect()) == _key(expected.collect())
+
+
+def test_a_batch_of_another_year_leaves_no_record(spark):
+    lake = _refresh_lake(spark, "test-other-year")
+    refresh.refresh_batch(lake, _batch(spark, [("2024.csv", "USX00000001,20240101,TMAX,10,,,W,")]), 0, 2025)
+    assert child_names(spark, lake.path("stream_batches")) == []
+    assert refresh.appended_rows(lake).count() == 0
+    refresh.refresh_batch(lake, _batch(spark, REPEATS), 1, 2025)
+    assert _values(lake) == LOADED
