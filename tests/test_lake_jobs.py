@@ -7,7 +7,6 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake import schemas
@@ -164,9 +163,9 @@ def test_fact_is_dealt_before_stations_are_joined(spark, monkeypatch):
 
 
 def test_raw_zone_is_dealt_by_year_and_element(spark, monkeypatch):
-    hints = []
-    hint = DataFrame.hint
-    monkeypatch.setattr(DataFrame, "hint", lambda df, *given: hints.append(given) or hint(df, *given))
+    hints, frame = [], type(spark.range(1))
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, *given: hints.append(given) or hint(df, *given))
     lake = Lake.fresh(spark, "test-raw-elements")
     lake.land_raw(spark.createDataFrame([("US1", f"202{k}0101", e, 1, None, None, "W", None) for k in range(2)
                                          for e in ("TMAX", "TMIN")], schemas.RAW_OBSERVATIONS))
