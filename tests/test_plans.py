@@ -48,3 +48,13 @@ def test_profiles_aggregate_partially_before_the_shuffle(spark, data_dir):
 def test_top_readings_use_take_ordered(spark, data_dir):
     plan = _formatted(queries.hottest_readings(spark, f"{data_dir}/sf0.01"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_days_for_gap_filling_are_dealt_once_and_hold_only_their_element(spark, data_dir, monkeypatch):
+    staged = []
+    monkeypatch.setattr(queries.Lake, "stage", lambda self, df, name: staged.append(df) or df)
+    days = queries._tmax_days(queries.Models(spark, f"{data_dir}/sf0.01"))
+    assert days.where("tmax_c is null").count() == 0
+    plan = _formatted(staged[0])
+    shuffles = [line for line in plan.splitlines() if "Arguments: hashpartitioning(" in line]
+    assert len(shuffles) == 1 and "country_name" not in shuffles[0]
