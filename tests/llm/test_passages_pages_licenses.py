@@ -6,6 +6,7 @@ import time
 import pytest
 
 import corpus_pipeline
+from stationlake.llm import line_chunks
 from stationlake.llm.licenses import scan_licenses
 from stationlake.llm.line_chunks import lines, remove_shared_passages
 from stationlake.llm.page_text import extract_pages, main_texts
@@ -59,6 +60,24 @@ def test_every_passage_of_fifty_words_is_found(spark):
         assert len(got[100 + i].text) >= len(rows[2 * i + 1][1]) - len(passage) - 1
 
 
+def test_texts_are_not_shuffled_to_find_passages(spark, monkeypatch):
+    plans = {}
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return store(df, name)
+
+    store = line_chunks.stored
+    monkeypatch.setattr(line_chunks, "stored", stored)
+    rng = random.Random(4)
+    passage = sentences(rng, 40)
+    docs = spark.createDataFrame([(i, sentences(rng, 9) + passage) for i in range(3)], "doc_id int, text string")
+    assert remove_shared_passages(docs).where("removed_chars > 0").count() == 2
+    assert "text" in plans.pop("chunks") and len(plans) == 2
+    for name, plan in plans.items():
+        assert "text" not in plan and "bytes" not in plan and "broadcast" not in plan, name
+
+
 # Made up for the test: pages of one site with a menu, notices and reader comments.
 PAGE = ("<!DOCTYPE html><html><head><title>Site</title><script>var t='</p>';</script></head><body><nav><ul><li>"
         "<a href='/{n}'>Menu {n}</a></ul></nav><div class='cookie-notice'>We use cookies {n}</div>{body}"
