@@ -6,7 +6,7 @@ import time
 import pytest
 
 import corpus_pipeline
-from stationlake.llm import line_chunks
+from stationlake.llm import line_chunks, storage
 from stationlake.llm.licenses import scan_licenses
 from stationlake.llm.line_chunks import lines, remove_shared_passages
 from stationlake.llm.page_text import extract_pages, main_texts
@@ -78,6 +78,28 @@ def test_texts_are_not_shuffled_to_find_passages(spark, monkeypatch):
         assert "text" not in plan and "bytes" not in plan and "broadcast" not in plan, name
 
 
+def test_chunks_are_counted_in_one_shuffle(spark, monkeypatch, tmp_path):
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    store = line_chunks.stored
+    monkeypatch.setattr(line_chunks, "stored", stored)
+    monkeypatch.setattr(storage, "new_work_dir", lambda spark, name: str(tmp_path / name))
+    rng = random.Random(5)
+    passage = sentences(rng, 40)
+    rows = [(i, sentences(rng, 9) + passage) for i in range(3)] + [(2, passage), (2, passage)]
+    out = remove_shared_passages(spark.createDataFrame(rows, "doc_id int, text string"))
+    # The second document's id has two texts, which each lose the passage.
+    assert sorted(r.doc_id for r in out.where("removed_chars > 0").collect()) == [1, 2, 2, 2]
+    assert not any("Join" in plan for plan in plans[1:])
+    assert [plan.count("Exchange hashpartitioning(hash") for plan in plans] == [1, 0, 1]
+    # Intermediate tables are gone, the result's is there.
+    assert [p.name for p in tmp_path.iterdir()] == ["cuts"]
+
+
 # Made up for the test: pages of one site with a menu, notices and reader comments.
 PAGE = ("<!DOCTYPE html><html><head><title>Site</title><script>var t='</p>';</script></head><body><nav><ul><li>"
         "<a href='/{n}'>Menu {n}</a></ul></nav><div class='cookie-notice'>We use cookies {n}</div>{body}"
