@@ -2,7 +2,11 @@
 
 import random
 import re
+import uuid
 
+import corpus_pipeline
+from stationlake.llm import near_duplicates as module
+from stationlake.llm import storage
 from stationlake.llm.components import connected_components
 from stationlake.llm.near_duplicates import near_duplicates
 
@@ -43,6 +47,39 @@ def test_components_equal_all_pairs(spark):
     assert got == plain_components(rows)
 
 
+def test_only_texts_of_pairs_are_shuffled(spark, monkeypatch, tmp_path):
+    columns = {}
+
+    def stored(df, name):
+        columns[name] = df.columns
+        return store(df, name)
+
+    store = storage.stored
+    monkeypatch.setattr(module, "stored", stored)
+    monkeypatch.setattr(storage, "new_work_dir", lambda spark, name: str(tmp_path / f"{name}-{uuid.uuid4().hex}"))
+    rows = [(i, " ".join(f"w{i // 2 * 50 + k}" for k in range(40 + i % 2))) for i in range(8)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found.collect())
+    assert [name for name, names in columns.items() if "text" in names] == ["signatures"]
+    # Intermediate tables are gone, the result's is there.
+    assert [p.name.split("-")[0] for p in tmp_path.iterdir()] == ["components"]
+
+
+def test_copies_are_dropped_without_shuffling_texts(spark):
+    text = " ".join(f"w{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "another text")], "doc_id int, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Larger tables exceed the threshold; here nothing is below it.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in plan.splitlines())
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
