@@ -65,6 +65,27 @@ def test_only_texts_of_pairs_are_shuffled(spark, monkeypatch, tmp_path):
     assert [p.name.split("-")[0] for p in tmp_path.iterdir()] == ["components"]
 
 
+def test_variants_just_too_different_are_not_paired(spark, monkeypatch):
+    pairs = []
+
+    def stored(df, name):
+        out = storage.stored(df, name)
+        if name == "pairs":
+            pairs.append(out.count())
+        return out
+
+    monkeypatch.setattr(module, "stored", stored)
+    base = [f"w{k}" for k in range(150)]
+    # Half of the variants are linked to the text, the others have about 73% in common with it.
+    rows = [(1, " ".join(base))]
+    for i in range(2, 121):
+        length = 1 if i % 2 else 19
+        rows.append((i, " ".join(base[:i] + [f"new{i}x{k}" for k in range(length)] + base[i + length:])))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == plain_components(rows)
+    assert len(pairs) == 2 and pairs[1] < len(rows)
+
+
 def test_copies_are_dropped_without_shuffling_texts(spark):
     text = " ".join(f"w{k}" for k in range(40))
     docs = spark.createDataFrame([(1, text), (2, text), (3, "another text")], "doc_id int, text string")
